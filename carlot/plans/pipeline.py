@@ -278,12 +278,6 @@ def run_build_listing_feature(spark, root):
     return feat_ops.build_listing_feature(t["raw_items"], dim, t["core"])
 
 
-def run_listings_by_feature(spark, root):
-    from carlot.plans.market import listings_by_feature
-    t = read_tables(spark, root, ["feature", "listing_feature", "core", "pricing"])
-    return listings_by_feature(t["feature"], t["listing_feature"], t["core"], t["pricing"])
-
-
 def run_refresh_features(spark, root, db_root: str | None = None):
     """Update feature and listing_feature from raw comfort lists and publish
     both together; return the updated bridge."""
