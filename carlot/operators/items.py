@@ -207,3 +207,83 @@ def item_reject_counts(raw: DataFrame) -> DataFrame:
             .groupBy(F.coalesce(F.col("reject_reason"), F.lit(KEPT)).alias("outcome"))
             .agg(F.count(F.lit(1)).alias("items"))
             .orderBy("outcome"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw_items table, stating what the
+# single-rule jobs and the rejection counts return.
+# ---------------------------------------------------------------------------
+
+# Unicode white space as Python's str.isspace() knows it.
+_WS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+_STRIP = f"regexp_replace(mileage, '^{_WS}+|{_WS}+$', '', 'g')"
+
+_RULES_SQL = f"""
+SELECT *,
+  CASE WHEN price IS NOT NULL AND price <> '' AND starts_with(price, '$')
+        AND regexp_matches(replace(substr(price, 2), ',', ''), '^[ \\t\\n\\r\\f]*[0-9]+(\\.[0-9]+)?[ \\t\\n\\r\\f]*$')
+       THEN CAST(trim(replace(substr(price, 2), ',', '')) AS DOUBLE) END AS t_price,
+  CASE WHEN comfort IS NULL OR comfort = '' THEN 0 ELSE len(string_split(comfort, ',')) END AS t_comfort,
+  (engine_size IS NULL OR engine_size = '') AS eng_missing,
+  CASE WHEN regexp_matches(substr(engine_size, 1, greatest(length(engine_size) - 2, 0)),
+                           '^[ \\t\\n\\r\\f]*[0-9]+(\\.[0-9]*)?[ \\t\\n\\r\\f]*$')
+       THEN CAST(regexp_replace(trim(substr(engine_size, 1, greatest(length(engine_size) - 2, 0))),
+                                '\\.$', '') AS DOUBLE) END AS t_engine,
+  regexp_split_to_array({_STRIP}, '{_WS}+') AS m_tok,
+  CASE WHEN regexp_matches(substr(wheel_size, 2), '^[ \\t\\n\\r\\f]*[+-]?[0-9]+[ \\t\\n\\r\\f]*$')
+       THEN TRY_CAST(trim(substr(wheel_size, 2)) AS INTEGER) END AS t_wheel,
+  CASE WHEN regexp_matches(year, '^[ \\t\\n\\r\\f]*[+-]?[0-9]+[ \\t\\n\\r\\f]*$')
+       THEN TRY_CAST(trim(year) AS INTEGER) END AS t_year
+FROM raw_items
+"""
+
+_MILEAGE_SQL = """
+CASE WHEN mileage IS NOT NULL AND mileage <> '' AND len(m_tok) = 2
+      AND regexp_matches(replace(m_tok[1], ',', ''), '^[+-]?[0-9]+$')
+     THEN TRY_CAST(CASE WHEN m_tok[2] = 'miles'
+                        THEN trunc(CAST(replace(m_tok[1], ',', '') AS DOUBLE) * CAST(1.60934 AS DOUBLE))
+                        ELSE CAST(replace(m_tok[1], ',', '') AS DOUBLE) END AS INTEGER) END
+"""
+
+CLEAN_USD_PRICE_SQL = f"SELECT scraped_at, url, t_price AS price FROM ({_RULES_SQL}) WHERE t_price IS NOT NULL"
+
+COUNT_COMFORT_SQL = f"SELECT scraped_at, url, t_comfort AS comfort FROM ({_RULES_SQL})"
+
+CLEAN_ENGINE_SIZE_SQL = f"""
+SELECT scraped_at, url, CASE WHEN eng_missing THEN NULL ELSE t_engine END AS engine_size
+FROM ({_RULES_SQL}) WHERE eng_missing OR t_engine IS NOT NULL
+"""
+
+CONVERT_MILEAGE_SQL = f"""
+SELECT scraped_at, url, mileage FROM (
+  SELECT scraped_at, url, {_MILEAGE_SQL} AS mileage FROM ({_RULES_SQL}))
+WHERE mileage IS NOT NULL
+"""
+
+FLAG_CONDITION_SQL = """
+SELECT scraped_at, url, condition = 'Car is not damaged' AS condition FROM raw_items
+WHERE condition IS NOT NULL AND condition <> ''
+"""
+
+CONVERT_ITEM_FIELDS_SQL = f"""
+SELECT scraped_at, url, t_wheel AS wheel_size, t_year AS year,
+       coalesce(steering_wheel = 'Left', false) AS steering_wheel,
+       coalesce(cleared_customs = 'Yes', false) AS cleared_customs
+FROM ({_RULES_SQL})
+WHERE wheel_size IS NOT NULL AND wheel_size <> '' AND year IS NOT NULL AND year <> ''
+  AND t_wheel IS NOT NULL AND t_year IS NOT NULL
+"""
+
+ITEM_REJECT_COUNTS_SQL = f"""
+SELECT outcome, count(*) AS items FROM (
+  SELECT CASE WHEN t_price IS NULL THEN 'price'
+              WHEN NOT eng_missing AND t_engine IS NULL THEN 'engine_size'
+              WHEN ({_MILEAGE_SQL}) IS NULL THEN 'mileage'
+              WHEN condition IS NULL OR condition = '' THEN 'condition'
+              WHEN wheel_size IS NULL OR wheel_size = '' OR year IS NULL OR year = ''
+                   OR t_wheel IS NULL OR t_year IS NULL THEN 'wheel_size_or_year'
+              ELSE 'kept' END AS outcome
+  FROM ({_RULES_SQL}))
+GROUP BY outcome ORDER BY outcome
+"""

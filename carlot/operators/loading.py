@@ -27,6 +27,7 @@ from carlot.model import LISTING_TABLES, REQUIRED_COLUMNS, SATELLITES, SPLIT_TAB
 from carlot.operators.integrity import check_ranges
 from carlot.operators.staged import clean_all, conform_to_schema, stage_row_counts
 from carlot.operators.wide import keep_first
+from carlot.session import work_root
 from carlot.sources.database import ListingDatabase
 
 log = logging.getLogger(__name__)
@@ -135,7 +136,10 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
     require_columns(staged)
     version, _ = db.current()
     stored = db.tables(LISTING_TABLES)
-    cleaned = clean_all(staged, as_of)
+    # The cleaned batch feeds every check and the writes; materialise it once
+    # (reliable checkpoint) instead of re-deriving it for each of them.
+    work_root(spark)
+    cleaned = {t: df.checkpoint() for t, df in clean_all(staged, as_of).items()}
     typed, overflow = conform_to_schema(cleaned)
     ranges = check_ranges(typed, as_of)
     added = insert_ignore(stored, typed)

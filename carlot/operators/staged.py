@@ -37,6 +37,7 @@ from carlot.model import (
     STAGE_TRUE_WORDS,
 )
 from carlot.operators.wide import keep_first, split_wide
+from carlot.session import work_root
 from carlot.sources.csv_tables import as_text
 
 ORDER = "_ord"
@@ -177,13 +178,19 @@ def conform_to_schema(cleaned: dict[str, DataFrame], order: str = ORDER):
     return typed, violations
 
 
-def staged_batch(wide: DataFrame) -> dict[str, DataFrame]:
+def staged_batch(wide: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
     """The six split tables as staged text, exactly as their CSV files hold
     them (see :func:`carlot.sources.csv_tables.write_table_csvs`), with the
     wide file's line order as table order.
 
     Used to clean a batch straight from the wide file without the CSV hop;
-    the text is the same either way.
+    the text is the same either way.  ``materialize`` checkpoints the
+    deduplicated rows once for jobs that read the batch several times.
     """
     parsed = split_wide(wide).withColumnRenamed("line_no", ORDER)
+    if materialize:
+        # One deduplicated batch feeds six tables; keep it instead of
+        # recomputing the keep-first shuffle for each.
+        work_root(wide.sparkSession)
+        parsed = parsed.checkpoint()
     return {t: as_text(parsed.select(*cols, ORDER)) for t, cols in SPLIT_TABLES.items()}

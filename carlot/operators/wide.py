@@ -175,3 +175,86 @@ def split_wide(wide: DataFrame, order: str = ORDER) -> DataFrame:
 def split_tables_from_wide(wide: DataFrame, order: str = ORDER) -> dict[str, DataFrame]:
     return split_tables(split_wide(wide, order))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the wide_listings table.
+# ---------------------------------------------------------------------------
+
+_WS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+
+
+def _na(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_NA_LIST}) THEN NULL ELSE {c} END"
+
+
+def _strip(c: str) -> str:
+    return f"NULLIF(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'), '')"
+
+
+def _flag(c: str) -> str:
+    s = f"lower(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'))"
+    t = ", ".join(f"'{w}'" for w in WIDE_TRUE_WORDS)
+    f = ", ".join(f"'{w}'" for w in WIDE_FALSE_WORDS)
+    return f"CASE WHEN {s} IN ({t}) THEN true WHEN {s} IN ({f}) THEN false END"
+
+
+def _num(c: str) -> str:
+    s = f"regexp_replace({c}, '[^0-9.\\-]', '', 'g')"
+    return f"CASE WHEN regexp_matches({s}, '^-?([0-9]+\\.?[0-9]*|\\.[0-9]+)$') THEN CAST({s} AS DOUBLE) END"
+
+
+def _half_even(x: str) -> str:
+    return (f"CAST(CASE WHEN {x} - floor({x}) = 0.5 THEN CASE WHEN floor({x}) % 2 = 0 THEN floor({x}) "
+            f"ELSE floor({x}) + 1 END ELSE round({x}) END AS BIGINT)")
+
+
+SCAN_WIDE_CSV_SQL = ("SELECT line_no, " + ", ".join(f"{_na(c)} AS {c}" for c in ITEM_FIELDS)
+                     + " FROM wide_listings")
+
+NORMALIZE_TEXT_COLUMNS_SQL = ("SELECT line_no, " + ", ".join(f"{_strip(c)} AS {c}" for c in WIDE_TEXT_COLUMNS)
+                              + f" FROM ({SCAN_WIDE_CSV_SQL})")
+
+PARSE_BOOLEAN_COLUMNS_SQL = (f"SELECT line_no, {_flag('sunroof')} AS sunroof, "
+                             f"{_flag('cleared_customs')} AS cleared_customs FROM ({SCAN_WIDE_CSV_SQL})")
+
+PARSE_NUMERIC_COLUMNS_SQL = ("SELECT line_no, " + ", ".join(f"{_num(c)} AS {c}" for c in
+                                                            ["price", "mileage", "engine_size", "wheel_size", "year"])
+                             + f" FROM ({SCAN_WIDE_CSV_SQL})")
+
+ROUND_INTEGER_COLUMNS_SQL = (f"SELECT line_no, {_half_even('year')} AS year, {_half_even('mileage')} AS mileage "
+                             f"FROM ({PARSE_NUMERIC_COLUMNS_SQL})")
+
+DERIVE_LISTING_ID_SQL = f"""
+SELECT line_no, url, listing_id FROM (
+  SELECT line_no, url, TRY_CAST(NULLIF(regexp_extract(url, '/item/([0-9]+)', 1), '') AS BIGINT) AS listing_id
+  FROM (SELECT line_no, {_strip('url')} AS url FROM ({SCAN_WIDE_CSV_SQL})))
+WHERE listing_id IS NOT NULL
+"""
+
+DEDUPE_LISTINGS_SQL = f"""
+SELECT listing_id, line_no, url FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY line_no) AS rn FROM ({DERIVE_LISTING_ID_SQL}))
+WHERE rn = 1
+"""
+
+_PARSED_SQL = ("SELECT line_no, "
+               + ", ".join(f"{_strip(c)} AS {c}" for c in WIDE_TEXT_COLUMNS) + ", "
+               + ", ".join(f"{_flag(c)} AS {c}" for c in WIDE_BOOLEAN_COLUMNS) + ", "
+               + ", ".join(f"{_num(c)} AS {c}" for c in ["price", "engine_size", "wheel_size"]) + ", "
+               + ", ".join(f"{_half_even(_num(c))} AS {c}" for c in ["year", "mileage"])
+               + f" FROM ({SCAN_WIDE_CSV_SQL})")
+
+SPLIT_TABLES_SQL = f"""
+SELECT {", ".join(c for c in ["listing_id", "url", "price", "year", "mileage", "make", "model",
+                              "engine_size", "engine_type", "transmission", "drive_type",
+                              "steering_wheel", "wheel_size", "comfort", "body_type", "color",
+                              "interior_material", "sunroof", "cleared_customs", "condition"])}
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY line_no) AS rn
+  FROM (SELECT *, TRY_CAST(NULLIF(regexp_extract(url, '/item/([0-9]+)', 1), '') AS BIGINT) AS listing_id
+        FROM ({_PARSED_SQL})))
+WHERE rn = 1 AND listing_id IS NOT NULL
+"""

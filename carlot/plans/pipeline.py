@@ -220,7 +220,7 @@ def run_load_all_or_nothing(spark, root, as_of: dt.date | None = None, db_root:
     db = ListingDatabase(spark, db_root or fresh_path(spark, "listing-db"))
     if db.current()[0] == 0:
         db.register(root, DATABASE_TABLES)
-    batch = staged.staged_batch(_wide(spark, root))
+    batch = staged.staged_batch(_wide(spark, root), materialize=True)
     return loading.load_all_or_nothing(spark, db, batch, as_of)
 
 

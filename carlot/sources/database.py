@@ -41,6 +41,7 @@ class ListingDatabase:
         self.spark = spark
         self.root = root
         self.manifest_dir = os.path.join(root, "_manifest")
+        self._cached: tuple[int, dict[str, list[str]]] | None = None
 
     # --- manifest ----------------------------------------------------------
     def _manifest(self) -> DataFrame | None:
@@ -52,8 +53,18 @@ class ListingDatabase:
                 return None
             raise
 
-    def current(self) -> tuple[int, dict[str, list[str]]]:
-        """Latest version and its table -> segment paths (a few rows of metadata)."""
+    def current(self, refresh: bool = False) -> tuple[int, dict[str, list[str]]]:
+        """Latest version and its table -> segment paths (a few rows of metadata).
+
+        The manifest read by this object is remembered until it publishes or
+        ``refresh`` is set (one writer at a time is assumed).
+        """
+        if self._cached is not None and not refresh:
+            return self._cached
+        self._cached = self._read_current()
+        return self._cached
+
+    def _read_current(self) -> tuple[int, dict[str, list[str]]]:
         m = self._manifest()
         if m is None:
             return 0, {}
@@ -70,7 +81,7 @@ class ListingDatabase:
 
         Tables not named keep their current segments.
         """
-        version, current = self.current()
+        version, current = self.current(refresh=True)
         if expected_version is not None and version != expected_version:
             raise RuntimeError(f"database changed during the job (version {version}, "
                                f"expected {expected_version})")
@@ -81,6 +92,7 @@ class ListingDatabase:
         df = self.spark.createDataFrame(rows, "table_name string, path string")
         (df.coalesce(1).write.mode("errorifexists")
          .json(os.path.join(self.manifest_dir, f"version={new_version}")))
+        self._cached = (new_version, {k: sorted(v) for k, v in merged.items()})
         return new_version
 
     # --- tables --------------------------------------------------------------

@@ -30,6 +30,7 @@ from carlot.functions.text import strip_ws
 from carlot.model import ITEM_FIELDS, LISTING_TABLES, SPLIT_TABLES
 from carlot.operators import extract, items, loading, staged, wide
 from carlot.plans.crawling import detail_items
+from carlot.session import work_root
 from carlot.sources.csv_tables import as_text
 from carlot.sources.database import ListingDatabase
 
@@ -133,7 +134,8 @@ def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
     typed = items.typed_with_reason(raw_batch).persist()
     try:
         _write_batch(items.rejected_items(typed, raw_batch.columns), quarantine, batch_id)
-        deduped = items_as_wide(items.kept_items(typed))
+        work_root(spark)
+        deduped = items_as_wide(items.kept_items(typed)).checkpoint()
         batch = {t: as_text(deduped.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
         typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of))
         version, _ = db.current()
