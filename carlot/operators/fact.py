@@ -107,3 +107,39 @@ def write_clustered(spark: SparkSession, tables: dict[str, DataFrame], folder: s
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored pricing and vehicle tables.
+# ---------------------------------------------------------------------------
+
+BUILD_LISTING_FACT_SQL = """
+SELECT p.listing_id, p.year, p.price, p.mileage, v.make
+FROM pricing p LEFT JOIN vehicle v ON v.listing_id = p.listing_id WHERE p.year IS NOT NULL
+"""
+
+WRITE_PARTITIONED_FACT_SQL = f"""
+SELECT year, CASE WHEN year BETWEEN 2010 AND 2019 THEN '2010' WHEN year BETWEEN 2020 AND 2029 THEN '2020'
+                  ELSE 'other' END AS band, count(*) AS rows
+FROM ({BUILD_LISTING_FACT_SQL}) GROUP BY year ORDER BY year
+"""
+
+FACT_MAKE_PRICES_SQL = f"""
+SELECT make, CAST(sum(CAST(price * 100 AS HUGEINT)) AS DOUBLE) / 100 / count(*) AS avg_price,
+       count(*) AS listings
+FROM ({BUILD_LISTING_FACT_SQL}) WHERE year BETWEEN 2015 AND 2019 AND price IS NOT NULL
+GROUP BY make ORDER BY avg_price DESC, make ASC NULLS LAST LIMIT 10
+"""
+
+FACT_SEGMENT_SUMMARY_SQL = f"""
+SELECT count(*) AS listings,
+       CAST(sum(CAST(price * 100 AS HUGEINT)) AS DOUBLE) / 100 / NULLIF(count(*), 0) AS avg_price
+FROM ({BUILD_LISTING_FACT_SQL}) WHERE year BETWEEN 2020 AND 2022 AND price BETWEEN 8000 AND 20000
+"""
+
+WRITE_CLUSTERED_SQL = """
+SELECT 'pricing' AS table_name, count(*) AS rows, 'year,price' AS sort_columns FROM pricing
+UNION ALL SELECT 'vehicle', count(*), 'make,model' FROM vehicle
+UNION ALL SELECT 'specs', count(*), 'engine_type' FROM specs
+UNION ALL SELECT 'listing_feature', count(*), 'feature_id' FROM listing_feature
+"""

@@ -91,3 +91,42 @@ def refresh_bridge(stored_bridge: DataFrame, built: DataFrame) -> DataFrame:
     return (stored_bridge.select(F.col("listing_id").cast("long"), F.col("feature_id").cast("long"))
             .unionByName(built.select("listing_id", "feature_id"))
             .distinct())
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over raw_items, feature, listing_feature, core.
+# ---------------------------------------------------------------------------
+
+_WS = (r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}]")
+_NAMES = f"""
+SELECT url, regexp_replace(piece, '^{_WS}+|{_WS}+$', '', 'g') AS feature_name
+FROM (SELECT url, unnest(string_split(comfort, ',')) AS piece FROM raw_items WHERE comfort IS NOT NULL)
+"""
+
+BUILD_FEATURE_DIM_SQL = f"""
+WITH names AS (SELECT DISTINCT feature_name FROM ({_NAMES}) WHERE feature_name <> ''),
+new AS (SELECT feature_name FROM names WHERE feature_name NOT IN (SELECT feature_name FROM feature)),
+top AS (SELECT coalesce(max(feature_id), 0) AS m FROM feature)
+SELECT feature_id, feature_name, false AS is_new FROM feature
+UNION ALL
+SELECT top.m + row_number() OVER (ORDER BY feature_name), feature_name, true FROM new, top
+ORDER BY feature_id
+"""
+
+BUILD_LISTING_FEATURE_SQL = f"""
+WITH dim AS ({BUILD_FEATURE_DIM_SQL}),
+pairs AS (
+  SELECT DISTINCT TRY_CAST(NULLIF(regexp_extract(regexp_replace(url, '^{_WS}+|{_WS}+$', '', 'g'),
+                                                 '/item/([0-9]+)', 1), '') AS BIGINT) AS listing_id,
+         feature_name
+  FROM ({_NAMES}) WHERE feature_name <> '')
+SELECT DISTINCT p.listing_id, d.feature_id FROM pairs p JOIN dim d ON d.feature_name = p.feature_name
+WHERE p.listing_id IN (SELECT listing_id FROM core)
+"""
+
+REFRESH_FEATURES_SQL = f"""
+SELECT listing_id, feature_id FROM listing_feature
+UNION
+SELECT listing_id, feature_id FROM ({BUILD_LISTING_FEATURE_SQL})
+"""

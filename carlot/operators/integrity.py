@@ -119,3 +119,39 @@ def check_ranges(typed: dict[str, DataFrame], as_of: dt.date | None = None,
                                F.explode(F.filter(F.array(*failed), lambda x: x.isNotNull()))
                                .alias("rule_name"), "listing_id"))
     return _union(parts)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the stored tables.
+# ---------------------------------------------------------------------------
+
+def _keys_sql() -> str:
+    parts = []
+    for t, key in PRIMARY_KEYS.items():
+        text = " || ',' || ".join(f"CAST({k} AS VARCHAR)" for k in key)
+        nn = " AND ".join(f"{k} IS NOT NULL" for k in key)
+        parts.append(f"SELECT '{t}' AS table_name, 'pk' AS constraint_name, {text} AS key_value, "
+                     f"count(*) AS rows FROM {t} WHERE {nn} GROUP BY {', '.join(key)} HAVING count(*) > 1")
+    for t, uniq in UNIQUE_COLUMNS.items():
+        for cname, col in uniq.items():
+            parts.append(f"SELECT '{t}', '{cname}', CAST({col} AS VARCHAR), count(*) FROM {t} "
+                         f"WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1")
+    for t, cols in NOT_NULL_COLUMNS.items():
+        for col in cols:
+            parts.append(f"SELECT '{t}', 'not_null_{col}', CAST(NULL AS VARCHAR), CAST(1 AS BIGINT) "
+                         f"FROM {t} WHERE {col} IS NULL")
+    return "\nUNION ALL ".join(parts)
+
+
+def _foreign_keys_sql() -> str:
+    parts = []
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        parts.append(f"SELECT '{child}' AS child_table, '{col}' AS column_name, {col} AS key_value, "
+                     f"count(*) AS rows FROM {child} WHERE {col} IS NOT NULL "
+                     f"AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL) "
+                     f"GROUP BY {col}")
+    return "\nUNION ALL ".join(parts)
+
+
+CHECK_KEYS_SQL = _keys_sql()
+CHECK_FOREIGN_KEYS_SQL = _foreign_keys_sql()

@@ -229,3 +229,24 @@ def delete_features_restrict(feature: DataFrame, bridge: DataFrame, ids: DataFra
     deleted = report.where(F.col("outcome") == "deleted").select("feature_id")
     remaining = feature.join(deleted, "feature_id", "left_anti")
     return report.orderBy("feature_id"), remaining
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect): the rows a load of the wide file's batch
+# appends to the stored tables (views core, pricing, ... and wide_listings).
+# ---------------------------------------------------------------------------
+
+def _insert_ignore_sql() -> str:
+    from carlot.operators.wide import SPLIT_TABLES_SQL
+    parts = [f"""SELECT 'core' AS table_name, listing_id FROM (
+      SELECT b.listing_id, b.url, row_number() OVER (PARTITION BY b.url ORDER BY b.line_no) AS rn
+      FROM (SELECT listing_id, url, line_no FROM ({SPLIT_TABLES_SQL.replace('SELECT listing_id, url,', 'SELECT listing_id, line_no, url,', 1)})) b
+      WHERE b.listing_id NOT IN (SELECT listing_id FROM core)
+        AND b.url NOT IN (SELECT url FROM core)) WHERE rn = 1"""]
+    for t in SATELLITES:
+        parts.append(f"SELECT '{t}', listing_id FROM ({SPLIT_TABLES_SQL}) "
+                     f"WHERE listing_id NOT IN (SELECT listing_id FROM {t})")
+    return "\nUNION ALL ".join(parts)
+
+
+INSERT_IGNORE_SQL = _insert_ignore_sql()

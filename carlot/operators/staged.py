@@ -194,3 +194,71 @@ def staged_batch(wide: DataFrame, materialize: bool = False) -> dict[str, DataFr
         work_root(wide.sparkSession)
         parsed = parsed.checkpoint()
     return {t: as_text(parsed.select(*cols, ORDER)) for t, cols in SPLIT_TABLES.items()}
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over wide_listings: the staged batch is the
+# split of the wide file, so each cleaner's result follows from the split.
+# The model-year bound is that of the as_of date 2027-01-10.
+# ---------------------------------------------------------------------------
+
+def _split_sql() -> str:
+    from carlot.operators.wide import SPLIT_TABLES_SQL
+    return SPLIT_TABLES_SQL
+
+
+CLEAN_CORE_SQL = f"SELECT listing_id, url FROM ({_split_sql()})"
+
+CLEAN_PRICING_SQL = f"""
+SELECT listing_id, CASE WHEN price >= 0 THEN price END AS price,
+       CAST(CASE WHEN year BETWEEN 1950 AND 2027 THEN year END AS INTEGER) AS year,
+       TRY_CAST(CASE WHEN mileage >= 0 THEN mileage END AS INTEGER) AS mileage
+FROM ({_split_sql()})
+"""
+
+CLEAN_VEHICLE_SQL = f"SELECT listing_id, make, model FROM ({_split_sql()})"
+
+CLEAN_SPECS_SQL = f"""
+SELECT listing_id, CASE WHEN engine_size > 0 THEN engine_size END AS engine_size, engine_type,
+       transmission, drive_type, steering_wheel,
+       CASE WHEN wheel_size > 0 THEN wheel_size END AS wheel_size, comfort
+FROM ({_split_sql()})
+"""
+
+CLEAN_APPEARANCE_SQL = f"SELECT listing_id, body_type, color, interior_material, sunroof FROM ({_split_sql()})"
+
+CLEAN_STATUS_SQL = f"SELECT listing_id, cleared_customs, condition FROM ({_split_sql()})"
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH n AS (SELECT count(*) AS rows FROM ({_split_sql()}))
+SELECT t.table_name, s.stage, n.rows
+FROM (VALUES ('core'), ('pricing'), ('vehicle'), ('specs'), ('appearance'), ('status')) t(table_name),
+     (VALUES ('read'), ('cleaned')) s(stage), n
+"""
+
+
+def _dec(x: str, p: int) -> str:
+    """Decimal of a double as written in shortest form, rounded half up."""
+    return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL({p},2))"
+
+
+CONFORM_TO_SCHEMA_SQL = f"""
+WITH c AS ({CLEAN_PRICING_SQL.replace("TRY_CAST(CASE WHEN mileage >= 0 THEN mileage END AS INTEGER)",
+                                     "CASE WHEN mileage >= 0 THEN mileage END")}),
+s AS ({CLEAN_SPECS_SQL})
+SELECT 'pricing' AS table_name, 'price' AS column_name, listing_id, price AS value FROM c
+  WHERE price IS NOT NULL AND {_dec('price', 14)} IS NULL
+UNION ALL SELECT 'pricing', 'mileage', listing_id, CAST(mileage AS DOUBLE) FROM c
+  WHERE mileage IS NOT NULL AND TRY_CAST(mileage AS INTEGER) IS NULL
+UNION ALL SELECT 'specs', 'engine_size', listing_id, engine_size FROM s
+  WHERE engine_size IS NOT NULL AND {_dec('engine_size', 5)} IS NULL
+UNION ALL SELECT 'specs', 'wheel_size', listing_id, wheel_size FROM s
+  WHERE wheel_size IS NOT NULL AND {_dec('wheel_size', 5)} IS NULL
+"""
+
+CHECK_RANGES_SQL = f"""
+WITH s AS ({CLEAN_SPECS_SQL})
+SELECT 'specs' AS table_name, 'engine_size_pos' AS rule_name, listing_id FROM s
+  WHERE {_dec('engine_size', 5)} <= 0
+UNION ALL SELECT 'specs', 'wheel_size_pos', listing_id FROM s WHERE {_dec('wheel_size', 5)} <= 0
+"""
