@@ -71,9 +71,12 @@ def decimal_text_to_long(c) -> Column:
 
 def parse_flag(c, true_words, false_words) -> Column:
     """Stripped, lower-cased text looked up in a yes/no vocabulary; else NULL."""
-    s = F.lower(strip_ws(_col(c)))
-    return (F.when(s.isin(list(true_words)), F.lit(True))
-            .when(s.isin(list(false_words)), F.lit(False)))
+    pairs = []
+    for w in true_words:
+        pairs += [F.lit(w), F.lit(True)]
+    for w in false_words:
+        pairs += [F.lit(w), F.lit(False)]
+    return F.try_element_at(F.create_map(*pairs), F.lower(strip_ws(_col(c))))
 
 
 def round_half_up(c, scale: int = 2) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, including the information separators
-# U+001C..U+001F that Python's str.strip also removes.  Spark's trim() only
-# removes ASCII spaces, so stripping is a regular expression.
-_EDGE_WS = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
+# Unicode white space as Python's str.isspace() knows it: ASCII white space,
+# the information separators U+001C..U+001F, NEL, NBSP and the Unicode space
+# separators.  Spark's plain trim() removes only ASCII spaces.
+WHITESPACE = ("\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+              + "".join(chr(c) for c in range(0x2000, 0x200B))
+              + "\u2028\u2029\u202f\u205f\u3000")
 # Runs of Unicode white space (for splitting into tokens).
 WS_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
 
@@ -18,14 +20,17 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_WS, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim (no regular expression), so it stays cheap on long
+    text.
+    """
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def blank_to_null(c) -> Column:
     """Empty string becomes NULL."""
-    c = _col(c)
-    return F.when(c != "", c)
+    return F.nullif(_col(c), F.lit(""))
 
 
 def strip_ws_nullify(c) -> Column:

@@ -20,5 +20,5 @@ def listing_id_from_url(c, strip: bool = True) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     if strip:
         c = strip_ws(c)
-    digits = F.regexp_extract(c, ITEM_ID_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    # No match gives '', which casts to NULL.
+    return F.regexp_extract(c, ITEM_ID_PATTERN, 1).try_cast("long")

@@ -29,6 +29,10 @@ CLUSTER_COLUMNS = {
     "specs": ["engine_type"],
     "listing_feature": ["feature_id"],
 }
+# Last sort key of every layout: it lets the range partitioner split one
+# heavy value of the lookup columns (a common engine type, a popular model
+# year) over several files instead of one task writing all of it.
+TIE_BREAK = "listing_id"
 
 
 def build_listing_fact(pricing: DataFrame, vehicle: DataFrame) -> DataFrame:
@@ -90,13 +94,16 @@ def write_clustered(spark: SparkSession, tables: dict[str, DataFrame], folder: s
                     layout=CLUSTER_COLUMNS) -> DataFrame:
     """Rewrite tables range-ordered on their lookup columns (NULLs last).
 
-    Returns one row per table: table_name, rows (read back), sort_columns.
+    Files hold consecutive ranges of the lookup columns (ranges touch only
+    where one value spans two files).  Returns one row per table:
+    table_name, rows (read back), sort_columns.
     """
     parts = []
     for name, cols in layout.items():
         if name not in tables:
             continue
-        keys = [F.col(c).asc_nulls_last() for c in cols]
+        keys = [F.col(c).asc_nulls_last() for c in cols + [TIE_BREAK]
+                if c in tables[name].columns]
         path = os.path.join(folder, name)
         (tables[name].repartitionByRange(*keys).sortWithinPartitions(*keys)
          .write.mode("overwrite").parquet(path))

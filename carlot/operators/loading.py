@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,6 @@ from carlot.model import LISTING_TABLES, REQUIRED_COLUMNS, SATELLITES, SPLIT_TAB
 from carlot.operators.integrity import check_ranges
 from carlot.operators.staged import clean_all, conform_to_schema, stage_row_counts
 from carlot.operators.wide import keep_first
-from carlot.session import work_root
 from carlot.sources.database import ListingDatabase
 
 log = logging.getLogger(__name__)
@@ -94,15 +94,11 @@ def added_summary(added: dict[str, DataFrame]) -> DataFrame:
 def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame]) -> DataFrame:
     """Key and foreign-key problems of the rows a load would add.
 
-    Conflicts with stored keys are excluded by construction (anti joins), so
-    what remains to check is: duplicate keys and NULLs among the additions,
-    and satellites whose listing has no core row, stored or added.
+    Conflicts with stored keys are excluded by construction (anti joins) and
+    the cleaners keep one row per non-NULL id, so what remains to check is a
+    missing url and satellites whose listing has no core row, stored or added.
     """
     parts = []
-    for t, df in added.items():
-        parts.append(df.groupBy("listing_id").agg(F.count(F.lit(1)).alias("n"))
-                     .where((F.col("n") > 1) | F.col("listing_id").isNull())
-                     .select(F.lit(t).alias("table_name"), F.lit("pk").alias("problem"), "listing_id"))
     parts.append(added["core"].where(F.col("url").isNull())
                  .select(F.lit("core").alias("table_name"), F.lit("not_null_url").alias("problem"),
                          "listing_id"))
@@ -136,10 +132,17 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
     require_columns(staged)
     version, _ = db.current()
     stored = db.tables(LISTING_TABLES)
-    # The cleaned batch feeds every check and the writes; materialise it once
-    # (reliable checkpoint) instead of re-deriving it for each of them.
-    work_root(spark)
-    cleaned = {t: df.checkpoint() for t, df in clean_all(staged, as_of).items()}
+    # The cleaned batch feeds the counts, every check and the writes: keep it
+    # (memory, spilling to disk) instead of re-deriving it for each of them.
+    cleaned = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in clean_all(staged, as_of).items()}
+    try:
+        return _load_cleaned(spark, db, staged, cleaned, stored, version, as_of)
+    finally:
+        for df in cleaned.values():
+            df.unpersist()
+
+
+def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of):
     typed, overflow = conform_to_schema(cleaned)
     ranges = check_ranges(typed, as_of)
     added = insert_ignore(stored, typed)

@@ -82,7 +82,9 @@ def number_from_text(c) -> Column:
     """
     c = F.col(c) if isinstance(c, str) else c
     s = F.regexp_replace(c, r"[^0-9.\-]", "")
-    return F.when(s.rlike(NUMBER_AFTER_FILTER), s.try_cast("double"))
+    # The whole-text match is empty when the rest is not a number, and an
+    # empty text casts to NULL.
+    return F.regexp_extract(s, NUMBER_AFTER_FILTER, 0).try_cast("double")
 
 
 def parse_numeric_columns(df: DataFrame, columns=WIDE_NUMERIC_COLUMNS) -> DataFrame:
@@ -96,10 +98,14 @@ def round_integer_columns(df: DataFrame, columns=WIDE_INTEGER_COLUMNS) -> DataFr
     return df.withColumns({c: F.bround(F.col(c), 0).try_cast("long") for c in cols})
 
 
-def derive_listing_id(df: DataFrame) -> DataFrame:
-    """Add listing_id from the stripped url; drop rows without one."""
-    return (df.withColumn("url", strip_ws_nullify("url"))
-            .withColumn("listing_id", listing_id_from_url(F.col("url"), strip=False))
+def derive_listing_id(df: DataFrame, stripped: bool = False) -> DataFrame:
+    """Add listing_id from the stripped url; drop rows without one.
+
+    ``stripped`` says the url column is already normalised.
+    """
+    if not stripped:
+        df = df.withColumn("url", strip_ws_nullify("url"))
+    return (df.withColumn("listing_id", listing_id_from_url(F.col("url"), strip=False))
             .where(F.col("listing_id").isNotNull()))
 
 
@@ -115,7 +121,7 @@ def keep_first(df: DataFrame, key: str, order: str = ORDER) -> DataFrame:
             .select(key, *[F.col(f"_first.{c}").alias(c) for c in [order] + others]))
 
 
-def dedupe_listings(df: DataFrame, order: str = ORDER) -> DataFrame:
+def dedupe_listings(df: DataFrame, order: str = ORDER, stripped: bool = False) -> DataFrame:
     """First row per listing in file order.
 
     Net effect of "first row per stripped url, then first row per listing id":
@@ -123,8 +129,7 @@ def dedupe_listings(df: DataFrame, order: str = ORDER) -> DataFrame:
     carrying it.  The URL is stripped first; rows without a URL or an id are
     dropped.
     """
-    return keep_first(derive_listing_id(df.where(strip_ws_nullify("url").isNotNull())),
-                      "listing_id", order)
+    return keep_first(derive_listing_id(df, stripped), "listing_id", order)
 
 
 _WIDE_TYPES = {
@@ -164,7 +169,7 @@ SPLIT_COLUMNS = [
 def split_wide(wide: DataFrame, order: str = ORDER) -> DataFrame:
     """The deduplicated, parsed listing rows with every split column (the six
     tables side by side, one row per listing) plus the order column."""
-    d = dedupe_listings(parse_wide(wide), order)
+    d = dedupe_listings(parse_wide(wide), order, stripped=True)
     cols = []
     for c in SPLIT_COLUMNS + [order]:
         cols.append(F.col(c) if c in d.columns
