@@ -164,9 +164,11 @@ def run_split_listing_file(spark, root, folder: str | None = None):
         parts.append(spark.read.options(**csv_tables.CSV_READ_OPTIONS).csv(path)
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
-    out = _union(parts)
-    log.info("split listing file into %s", folder)
-    return out
+    rows = _union(parts).collect()
+    kept = rows[0]["rows"] if rows else 0
+    log.info("split listing file: %d listings kept after deduplication, six tables written to %s",
+             kept, folder)
+    return spark.createDataFrame([tuple(r) for r in rows], "table_name string, rows bigint")
 
 
 # ---------------------------------------------------------------------------

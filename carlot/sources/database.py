@@ -129,3 +129,9 @@ class ListingDatabase:
                 for c in df.columns if not c.startswith("_")]
         df.select(*cols).write.mode("errorifexists").parquet(path)
         return path
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Make tables addressable by bare name in SQL (session temporary views)."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
