@@ -23,6 +23,8 @@ lost executor recomputes one round, not the whole walk.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ from carlot.model import SEED_INDEX_PATH, SITE_BASE_URL
 from carlot.operators.extract import extract_detail_links, extract_next_page, fetched_pages
 from carlot.session import work_root
 
+log = logging.getLogger(__name__)
+
 URL_PATH = r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)"
 
 
@@ -141,9 +145,14 @@ def crawl_reach(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED_INDEX
         jumps.append(_ckpt(_double(jumps[-1])))
 
     def relax(depth: DataFrame, edges: DataFrame, step: int) -> DataFrame:
-        moved = (depth.withColumnRenamed("url", "src").join(edges, "src")
-                 .select(F.col("dst").alias("url"), (F.col("depth") + step).alias("depth")))
-        return depth.unionByName(moved).groupBy("url").agg(F.min("depth").alias("depth"))
+        # Each depth row yields itself and its successors ``step`` further;
+        # the depth table is read once, so chained steps keep a linear plan.
+        j = depth.join(edges.withColumnRenamed("src", "url"), "url", "left")
+        cand = F.explode(F.array(
+            F.struct(F.col("url").alias("u"), F.col("depth").alias("d")),
+            F.struct(F.col("dst").alias("u"), (F.col("depth") + step).alias("d"))))
+        return (j.select(cand.alias("c")).where(F.col("c.u").isNotNull())
+                .groupBy(F.col("c.u").alias("url")).agg(F.min("c.d").alias("depth")))
 
     depth = _ckpt(seed_pages(pages, seed_path).select("url").distinct()
                   .select("url", F.lit(0).cast("long").alias("depth")))
