@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from carlot.functions.numbers import parse_flag
 from carlot.functions.text import strip_ws_nullify
 from carlot.functions.urls import listing_id_from_url
+from carlot.session import work_root
 from carlot.model import (
     ITEM_FIELDS,
     NA_TOKENS,
@@ -177,8 +178,16 @@ def split_wide(wide: DataFrame, order: str = ORDER) -> DataFrame:
     return d.select(*cols)
 
 
-def split_tables_from_wide(wide: DataFrame, order: str = ORDER) -> dict[str, DataFrame]:
-    return split_tables(split_wide(wide, order))
+def split_tables_from_wide(wide: DataFrame, order: str = ORDER,
+                           materialize: bool = False) -> dict[str, DataFrame]:
+    """The six tables of a wide file.  ``materialize`` checkpoints the
+    deduplicated rows once when all six are written (each write would
+    otherwise repeat the keep-first shuffle)."""
+    rows = split_wide(wide, order)
+    if materialize:
+        work_root(wide.sparkSession)
+        rows = rows.checkpoint()
+    return split_tables(rows)
 
 
 

@@ -133,7 +133,7 @@ def run_split_tables(spark, root):
 def run_write_table_csvs(spark, root, folder: str | None = None):
     """Write the six split tables as CSV; report header and rows read back."""
     folder = folder or fresh_path(spark, "staged-csv")
-    tables = wide.split_tables_from_wide(_wide(spark, root))
+    tables = wide.split_tables_from_wide(_wide(spark, root), materialize=True)
     paths = csv_tables.write_table_csvs(tables, folder)
     parts = []
     for name, path in paths.items():
@@ -147,7 +147,7 @@ def run_write_table_csvs(spark, root, folder: str | None = None):
 def run_scan_table_csvs(spark, root, folder: str | None = None):
     """Stage the split tables as CSV, then read them back by name."""
     folder = folder or fresh_path(spark, "staged-csv")
-    csv_tables.write_table_csvs(wide.split_tables_from_wide(_wide(spark, root)), folder)
+    csv_tables.write_table_csvs(wide.split_tables_from_wide(_wide(spark, root), materialize=True), folder)
     return csv_tables.csv_table_summary(spark, csv_tables.read_table_csvs(spark, folder))
 
 
@@ -157,7 +157,7 @@ def run_split_listing_file(spark, root, folder: str | None = None):
     w = _wide(spark, root)
     loading.require_columns({"wide": w})
     folder = folder or fresh_path(spark, "split-listing-file")
-    tables = wide.split_tables_from_wide(w)
+    tables = wide.split_tables_from_wide(w, materialize=True)
     paths = csv_tables.write_table_csvs(tables, folder)
     parts = []
     for name, path in paths.items():
