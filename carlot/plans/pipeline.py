@@ -67,6 +67,12 @@ def run_clean_items(spark, root, quarantine: str | None = None):
     return kept
 
 
+def run_listing_price_history(spark, root):
+    """Scrapes, first and last dollar price and price edits per listing."""
+    from carlot.operators.history import listing_price_history
+    return listing_price_history(_raw(spark, root))
+
+
 def run_item_reject_counts(spark, root):
     return items.item_reject_counts(_raw(spark, root))
 
