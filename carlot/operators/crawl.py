@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carlot.model import SEED_INDEX_PATH, SITE_BASE_URL
@@ -80,7 +80,6 @@ def follow_next_pages(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED
     """Follow Next links from each seed page until the chain ends or would
     revisit a page.  Rows: seed_page_id, step (0 for the seed), page_id, url.
     """
-    spark: SparkSession = parsed.sparkSession
     edges = _ckpt(next_page_edges(parsed, pages, base_url))
     jump = edges
     open_ = _ckpt(seed_pages(pages, seed_path)
@@ -97,24 +96,25 @@ def follow_next_pages(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED
         repeat = (walk.join(first, ["seed_page_id", "page_id"])
                   .where(F.col("step") > F.col("_first"))
                   .groupBy("seed_page_id").agg(F.min("step").alias("_stop")))
-        per_seed = (walk.groupBy("seed_page_id").agg(F.count(F.lit(1)).alias("_n"))
-                    .join(repeat, "seed_page_id", "left"))
-        closed = per_seed.where(F.col("_stop").isNotNull() | (F.col("_n") < 2 * span))
-        closed = _ckpt(closed)
-        done.append(walk.join(closed, "seed_page_id", "left_semi")
-                    .join(closed.select("seed_page_id", "_stop"), "seed_page_id")
+        # One row per open seed: where its chain first repeats, and whether it
+        # is finished (repeated, or ended before filling this round's span).
+        per_seed = _ckpt(walk.groupBy("seed_page_id").agg(F.count(F.lit(1)).alias("_n"))
+                         .join(repeat, "seed_page_id", "left")
+                         .withColumn("_closed", F.col("_stop").isNotNull() | (F.col("_n") < 2 * span)))
+        closed = per_seed.where("_closed")
+        done.append(walk.join(closed.select("seed_page_id", "_stop"), "seed_page_id")
                     .where(F.col("_stop").isNull() | (F.col("step") < F.col("_stop")))
                     .drop("_stop"))
-        open_ = _ckpt(walk.join(closed, "seed_page_id", "left_anti"))
-        if open_.isEmpty():
+        still_open = per_seed.where(~F.col("_closed")).select("seed_page_id")
+        if still_open.isEmpty():
             break
+        open_ = walk.join(still_open, "seed_page_id", "left_semi")
         jump = _ckpt(_double(jump))
         span *= 2
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
     urls = fetched_pages(pages).select("page_id", "url")
-    del spark
     return (out.join(urls, "page_id")
             .select("seed_page_id", F.col("step").cast("int").alias("step"), "page_id", "url")
             .orderBy("seed_page_id", "step"))
