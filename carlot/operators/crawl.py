@@ -15,7 +15,7 @@ rounds of joins:
   powers of two) alternated with one step over advert links, until no depth
   improves.
 
-Every round is a distributed join; the driver only tests whether any chain
+Every round is a distributed join; the Spark driver only tests whether any chain
 is still open (or any depth changed).  Intermediate tables are checkpointed
 to the session's shared checkpoint folder so that lineage stays short and a
 lost executor recomputes one round, not the whole walk.

@@ -106,7 +106,7 @@ def write_clustered(spark: SparkSession, tables: dict[str, DataFrame], folder: s
                 if c in tables[name].columns]
         path = os.path.join(folder, name)
         (tables[name].repartitionByRange(*keys).sortWithinPartitions(*keys)
-         .write.mode("overwrite").parquet(path))
+         .write.mode("errorifexists").parquet(path))
         parts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows",
                              F.lit(",".join(cols)).alias("sort_columns")))
