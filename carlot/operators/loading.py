@@ -64,20 +64,48 @@ def require_columns(tables: dict[str, DataFrame], required=REQUIRED_COLUMNS) ->
         raise MissingColumnsError("required columns missing: " + ", ".join(absent))
 
 
+def _conflicts(stored_keys: DataFrame, batch_keys: DataFrame, key: str, small_batch: bool) -> DataFrame:
+    """Batch key values already present in the stored table.
+
+    With a small batch the batch keys are broadcast and the stored table is
+    only streamed past them (no shuffle of stored rows); otherwise both sides
+    are shuffled on the key.
+    """
+    keys = batch_keys.select(key).where(F.col(key).isNotNull()).distinct()
+    if small_batch:
+        keys = F.broadcast(keys)
+    return stored_keys.select(key).join(keys, key, "left_semi").distinct()
+
+
+SMALL_BATCH_ROWS = 2_000_000
+
+
+def is_small_batch(batch: dict[str, DataFrame], max_rows: int = SMALL_BATCH_ROWS) -> bool:
+    """Whether the batch's core table has at most ``max_rows`` rows (one count)."""
+    core = batch.get("core")
+    return core is not None and core.limit(max_rows + 1).count() <= max_rows
+
+
 def insert_ignore(stored: dict[str, DataFrame], batch: dict[str, DataFrame],
-                  order: str = ORDER) -> dict[str, DataFrame]:
+                  order: str = ORDER, small_batch: bool | None = None) -> dict[str, DataFrame]:
     """Rows of each batch table to append.
 
     core: rows whose listing_id and url are both absent from stored core;
     then the first row per url in batch order.  Satellites: rows whose
     listing_id is absent from the stored satellite.  Stored rows never change.
+
+    Stored tables keep growing while batches stay small, so the batch size is
+    checked once (on core, unless ``small_batch`` says): up to
+    ``SMALL_BATCH_ROWS`` rows, the conflict tests broadcast the batch keys
+    instead of shuffling the stored tables.
     """
+    small = is_small_batch(batch) if small_batch is None else small_batch
     added = {}
     for t, b in batch.items():
         s = stored[t]
-        rows = b.join(s.select("listing_id"), "listing_id", "left_anti")
+        rows = b.join(_conflicts(s, b, "listing_id", small), "listing_id", "left_anti")
         if t == "core":
-            rows = rows.join(s.select("url"), "url", "left_anti")
+            rows = rows.join(_conflicts(s, rows, "url", small), "url", "left_anti")
             rows = keep_first(rows, "url", order) if order in rows.columns else rows
         added[t] = rows.select(*SPLIT_TABLES[t], *([order] if order in rows.columns else []))
     return added
@@ -91,7 +119,8 @@ def added_summary(added: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame]) -> DataFrame:
+def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame],
+                        small_batch: bool = False) -> DataFrame:
     """Key and foreign-key problems of the rows a load would add.
 
     Conflicts with stored keys are excluded by construction (anti joins) and
@@ -102,10 +131,16 @@ def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame
     parts.append(added["core"].where(F.col("url").isNull())
                  .select(F.lit("core").alias("table_name"), F.lit("not_null_url").alias("problem"),
                          "listing_id"))
-    parents = stored["core"].select("listing_id").unionByName(added["core"].select("listing_id"))
     for t in SATELLITES:
         if t in added:
-            parts.append(added[t].select("listing_id").join(parents, "listing_id", "left_anti")
+            # Parents of the added rows: stored core ids among them (the added
+            # ids are broadcast past stored core), plus the added core ids.
+            ids = added[t].select("listing_id")
+            parents = (stored["core"].select("listing_id")
+                       .join(F.broadcast(ids.distinct()) if small_batch else ids.distinct(),
+                             "listing_id", "left_semi")
+                       .unionByName(added["core"].select("listing_id")))
+            parts.append(ids.join(parents, "listing_id", "left_anti")
                          .select(F.lit(t).alias("table_name"), F.lit("fk_core").alias("problem"),
                                  "listing_id"))
     out = parts[0]
@@ -143,18 +178,18 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
 
 
 def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of):
+    counts = {r["table_name"] + "/" + r["stage"]: r["rows"]
+              for r in stage_row_counts(staged, cleaned).collect()}
+    for t in LISTING_TABLES:
+        log.info("load %s: read %s, cleaned %s", t, counts.get(f"{t}/read"), counts.get(f"{t}/cleaned"))
+    small = counts.get("core/cleaned", SMALL_BATCH_ROWS + 1) <= SMALL_BATCH_ROWS
     typed, overflow = conform_to_schema(cleaned)
     ranges = check_ranges(typed, as_of)
-    added = insert_ignore(stored, typed)
+    added = insert_ignore(stored, typed, small_batch=small)
     problems = (overflow.select("table_name", F.col("column_name").alias("problem"), "listing_id")
                 .unionByName(ranges.select("table_name", F.col("rule_name").alias("problem"),
                                            "listing_id"))
-                .unionByName(addition_violations(stored, added)))
-
-    counts = {r["table_name"] + "/" + r["stage"]: r["rows"]
-              for r in stage_row_counts(staged, cleaned).collect()}
-    for t in LISTING_TABLES:
-        log.info("load %s: read %s, cleaned %s", t, counts.get(f"{t}/read"), counts.get(f"{t}/cleaned"))
+                .unionByName(addition_violations(stored, added, small_batch=small)))
 
     ok = problems.isEmpty()
     added_counts = {t: 0 for t in LISTING_TABLES}
