@@ -62,7 +62,11 @@ def read_wide_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
 def double_text(c: Column) -> Column:
     """A double as plain decimal text with at least one fraction digit
     ('13700.0', '0.004'), never in exponent form."""
-    dec = c.try_cast(T.DecimalType(38, 12)).cast("string")
+    # Below 1e20 twelve fraction digits cover every value parsed from text;
+    # above, doubles are whole numbers and need only integer digits.
+    small = c.try_cast(T.DecimalType(38, 12)).cast("string")
+    whole = c.try_cast(T.DecimalType(38, 0)).cast("string")
+    dec = F.when(F.abs(c) < 1e20, small).otherwise(F.concat(whole, F.lit(".0")))
     trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
     return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string")).when(
         dec.isNull(), c.cast("string")).otherwise(trimmed)
