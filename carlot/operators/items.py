@@ -15,11 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carlot.functions.numbers import (
-    INTEGER_TEXT,
-    PLAIN_DECIMAL,
-    TRAILING_DOT_DECIMAL,
-)
+from carlot.functions.numbers import INTEGER_TEXT, PLAIN_DECIMAL, trailing_dot_number_to_double
 from carlot.functions.text import WS_RUN, is_missing, strip_ws
 from carlot.model import KM_PER_MILE, NOT_DAMAGED_TEXT, TYPED_ITEM_COLUMNS
 
@@ -57,9 +53,7 @@ def _engine_body(engine: Column) -> Column:
 def engine_size_value(engine: Column) -> Column:
     """'2.0 L' -> 2.0 (the last two characters are cut, so '1.6L' -> 1.0);
     NULL when the rest is not a decimal number."""
-    body = _engine_body(engine)
-    return F.when(body.rlike(TRAILING_DOT_DECIMAL),
-                  F.regexp_replace(F.trim(body), r"\.$", "").try_cast("double"))
+    return trailing_dot_number_to_double(_engine_body(engine))
 
 
 # --- mileage ---------------------------------------------------------------
