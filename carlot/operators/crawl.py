@@ -12,8 +12,9 @@ rounds of joins:
   ends or first revisits a page.
 * :func:`crawl_reach` computes link depths (shortest paths) by relaxing
   depths along ``J_0, J_1, ...`` (any Next-path length is a sum of distinct
-  powers of two) alternated with one step over advert links, until no depth
-  improves.
+  powers of two) alternated with one step over all links, until no depth
+  improves; the chain pass is repeated only when a page that starts a Next
+  chain got a better depth.
 
 Every round is a distributed join; the Spark driver only tests whether any chain
 is still open (or any depth changed).  Intermediate tables are checkpointed
@@ -156,15 +157,22 @@ def crawl_reach(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED_INDEX
 
     depth = _ckpt(seed_pages(pages, seed_path).select("url").distinct()
                   .select("url", F.lit(0).cast("long").alias("depth")))
+    chain_sources = next_edges.select(F.col("src").alias("url")).distinct()
+    along_chains = True
     while True:
-        new = relax(depth, all_edges, 1)
-        for k, j in enumerate(jumps):
-            new = relax(new, j, 2 ** k)
-        new = _ckpt(new)
+        # Along Next chains (all jump tables, shortest first), only when a
+        # depth that can start a chain changed; then one step over all links.
+        if along_chains:
+            for k, j in enumerate(jumps):
+                depth = relax(depth, j, 2 ** k)
+            depth = _ckpt(depth)
+        new = _ckpt(relax(depth, all_edges, 1))
         changed = (new.join(depth.withColumnRenamed("depth", "_old"), "url", "left")
-                   .where(F.col("_old").isNull() | (F.col("depth") < F.col("_old"))))
+                   .where(F.col("_old").isNull() | (F.col("depth") < F.col("_old")))
+                   .select("url"))
         if changed.isEmpty():
             break
+        along_chains = not changed.join(chain_sources, "url", "left_semi").isEmpty()
         depth = new
     return (depth.join(stored, "url")
             .select("url", F.col("depth").cast("int").alias("depth"), "fetches")
