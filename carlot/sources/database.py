@@ -107,7 +107,10 @@ class ListingDatabase:
         return tables[name]
 
     def table(self, name: str) -> DataFrame:
-        paths = self.paths(name)
+        return self.read_paths(name, self.paths(name))
+
+    def read_paths(self, name: str, paths: list[str]) -> DataFrame:
+        """Segments of a table, in its declared column types."""
         df = self.spark.read.parquet(*paths)
         decl = DECLARED_TYPES.get(name)
         if decl:
@@ -118,12 +121,16 @@ class ListingDatabase:
     def tables(self, names) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
 
-    def new_segment(self, name: str) -> str:
-        return os.path.join(self.root, name, f"segment-{uuid.uuid4().hex}")
+    def new_segment(self, name: str, area: str = "") -> str:
+        return os.path.join(self.root, area, name, f"segment-{uuid.uuid4().hex}")
+
+    def write_segment(self, name: str, df: DataFrame, area: str = "") -> str:
+        """Write rows of a table as a new (unpublished) segment; return its path.
 
-    def write_segment(self, name: str, df: DataFrame) -> str:
-        """Write rows of a table as a new (unpublished) segment; return its path."""
-        path = self.new_segment(name)
+        ``area`` groups segments of one writer (for example a stream) under
+        their own folder of the database.
+        """
+        path = self.new_segment(name, area)
         decl = DECLARED_TYPES.get(name, {})
         cols = [F.col(c).cast(decl[c]).alias(c) if c in decl else F.col(c)
                 for c in df.columns if not c.startswith("_")]

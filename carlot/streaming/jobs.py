@@ -125,22 +125,50 @@ def items_as_wide(kept: DataFrame) -> DataFrame:
     return wide.dedupe_listings(parsed, order="_ord")
 
 
+STATE = "_ingest_state"
+AREA = "ingest"
+
+
 def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
                  quarantine: str, batch_id: int, as_of: dt.date | None = None) -> dict:
-    """Clean one micro-batch of raw items and insert its new listings.
-
-    Returns the rows added per table (as written segments).
+    """Clean one micro-batch of raw items and fold its listings into the
+    stream's additions.
+
+    The stream keeps, next to the tables, its own state: for every listing it
+    added (to core or a satellite), the earliest scrape seen so far.  Each
+    batch merges its earliest scrape per listing into that state (a keep-first
+    on scrape time, then URL), so a late row arriving in a later batch still
+    wins, and re-derives the additions by insert-ignore against the tables as
+    they were before the stream.  The additions replace the stream's previous
+    segments, and tables plus state are published in one manifest switch;
+    replaying a batch merges the same rows again and changes nothing.
+
+    Returns the published table -> segment paths.
     """
     typed = items.typed_with_reason(raw_batch).persist()
     try:
         _write_batch(items.rejected_items(typed, raw_batch.columns), quarantine, batch_id)
         work_root(spark)
-        deduped = items_as_wide(items.kept_items(typed)).checkpoint()
-        batch = {t: as_text(deduped.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
+        version, tables = db.current()
+        own = os.path.join(db.root, AREA)
+        base_paths = {t: [p for p in tables[t] if not p.startswith(own)] for t in LISTING_TABLES}
+        candidates = items_as_wide(items.kept_items(typed))
+        if STATE in tables:
+            state = spark.read.parquet(*tables[STATE]).select(*candidates.columns)
+            candidates = wide.keep_first(state.unionByName(candidates), "listing_id", "_ord")
+        merged = candidates.checkpoint()
+        batch = {t: as_text(merged.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
         typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of))
-        version, _ = db.current()
-        added = loading.insert_ignore(db.tables(LISTING_TABLES), typed_tables)
-        segments = {t: db.paths(t) + [db.write_segment(t, added[t])] for t in LISTING_TABLES}
+        base = {t: db.read_paths(t, base_paths[t]) for t in LISTING_TABLES}
+        added = loading.insert_ignore(base, typed_tables)
+        segments = {t: base_paths[t] + [db.write_segment(t, added[t], AREA)] for t in LISTING_TABLES}
+        added_ids = None
+        for t in LISTING_TABLES:
+            ids = spark.read.parquet(segments[t][-1]).select("listing_id")
+            added_ids = ids if added_ids is None else added_ids.unionByName(ids)
+        state_path = db.new_segment(STATE, AREA)
+        merged.join(added_ids.distinct(), "listing_id", "left_semi").write.parquet(state_path)
+        segments[STATE] = [state_path]
         db.publish(segments, expected_version=version)
         log.info("ingest batch %s published", batch_id)
         return segments

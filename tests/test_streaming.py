@@ -79,3 +79,37 @@ def test_ingest_keeps_earliest_scrape(spark, sf01, scratch):
              .join(core.select(F.col("url").alias("u")), "u", "left_anti")
              .select("listing_id", F.col("u").alias("url")))
     assert_same_rows(rows_of_spark(added), rows_of_spark(first))
+
+
+def test_ingest_late_rows_in_later_batches(spark, sf01, scratch):
+    """Rows of one listing spread over several arrivals, the earliest last."""
+    from carlot.functions.text import strip_ws
+    from carlot.functions.urls import listing_id_from_url
+    from pyspark.sql import Window
+    raw = spark.read.parquet(f"{sf01}/raw_items.parquet")
+    landing = os.path.join(scratch, "landing")
+    # Latest scrapes arrive first: arrival 0 holds the newest third.
+    ranked = raw.withColumn("_r", F.ntile(3).over(Window.orderBy(F.col("scraped_at").desc(), "url")))
+    for i in (1, 2, 3):
+        (ranked.where(F.col("_r") == i).drop("_r").coalesce(1)
+         .write.parquet(os.path.join(landing, f"arrival-{i}")))
+    work = os.path.join(scratch, "w")
+    db = ListingDatabase(spark, os.path.join(work, "db"))
+    db.register(sf01, DATABASE_TABLES)
+    src = os.path.join(landing, "*")
+    S.ingest_incremental(spark, db, src, raw.schema, os.path.join(work, "q"), os.path.join(work, "c"),
+                         AS_OF, max_files=1)
+    S.ingest_incremental(spark, db, src, raw.schema, os.path.join(work, "q"), os.path.join(work, "c"),
+                         AS_OF, max_files=1)
+    core = spark.read.parquet(f"{sf01}/core.parquet")
+    got = ListingDatabase(spark, db.root).table("core").join(core.select("listing_id"), "listing_id", "left_anti")
+    kept, _ = items.clean_items(raw)
+    w = Window.partitionBy("listing_id").orderBy("scraped_at", "u")
+    want = (kept.select("scraped_at", strip_ws(F.col("url")).alias("u"))
+            .withColumn("listing_id", listing_id_from_url(F.col("u")))
+            .where(F.col("listing_id").isNotNull())
+            .withColumn("rn", F.row_number().over(w)).where("rn = 1")
+            .join(core.select("listing_id"), "listing_id", "left_anti")
+            .join(core.select(F.col("url").alias("u")), "u", "left_anti")
+            .select("listing_id", F.col("u").alias("url")))
+    assert_same_rows(rows_of_spark(got.select("listing_id", "url")), rows_of_spark(want))
