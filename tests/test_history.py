@@ -55,6 +55,7 @@ def test_lag_across_partitions(spark):
 
 
 def test_history_of_made_up_rows(spark):
+    # Scrapes of two adverts, made up for the test.
     t0 = dt.datetime(2026, 8, 1)
     rows = [(t0, "https://www.cars.example/en/item/5", "$10,000"),
             (t0 + dt.timedelta(days=1), " https://www.cars.example/ru/item/5 ", "$9,500"),

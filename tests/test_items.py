@@ -28,6 +28,7 @@ def test_rule_matches_sql(spark, scale, name, run, sql):
 
 
 def _raw(spark, rows):
+    """Raw items from partial dicts; the values are made up for the test."""
     from carlot.model import RAW_ITEM_SCHEMA
     base = dict.fromkeys(RAW_ITEM_SCHEMA.fieldNames())
     full = []

@@ -39,6 +39,7 @@ def test_staged_step_matches_sql(spark, scale, name, run, sql):
 
 
 def _staged(spark, table, rows, columns):
+    """Staged text rows; the values are made up for the test."""
     return spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
 
 

@@ -27,6 +27,7 @@ def test_step_matches_sql(spark, scale, name, run, sql):
 
 
 def _wide(spark, rows):
+    """Wide-file rows from partial dicts; the values are made up for the test."""
     from carlot.model import ITEM_FIELDS
     cols = ["line_no"] + ITEM_FIELDS
     full = []
