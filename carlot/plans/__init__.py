@@ -1,0 +1 @@
+"""End-to-end jobs over a table folder (``run_*``) and the market reports."""

@@ -1,0 +1,2 @@
+"""Restartable Structured Streaming versions of the cleaning, crawl and
+ingest jobs."""
