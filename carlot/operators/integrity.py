@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carlot.functions.dates import today_utc
 from carlot.model import (
     FOREIGN_KEYS,
     MIN_MODEL_YEAR,
@@ -94,7 +95,7 @@ def check_ranges(typed: dict[str, DataFrame], as_of: dt.date | None = None,
 
     Values are the declared (typed) ones; NULL passes every rule.
     """
-    max_year = F.year(F.current_date()) if as_of is None else F.lit(as_of.year)
+    max_year = F.lit((as_of or today_utc()).year)
     by_table: dict[str, list] = {}
     for t, rule, col, kind in rules:
         by_table.setdefault(t, []).append((rule, col, kind))

@@ -28,6 +28,7 @@ from carlot.functions.numbers import (
     decimal_text_to_long,
     parse_flag,
 )
+from carlot.functions.dates import today_utc
 from carlot.functions.text import strip_ws
 from carlot.model import (
     DECLARED_TYPES,
@@ -57,9 +58,7 @@ COLUMN_RULES = {
 
 
 def _year_bound(as_of) -> Column:
-    if as_of is None:
-        return F.year(F.current_date())
-    return F.lit(as_of.year)
+    return F.lit((as_of or today_utc()).year)
 
 
 def _valid(table: str, column: str, v: Column, as_of) -> Column:
