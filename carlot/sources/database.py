@@ -121,6 +121,20 @@ class ListingDatabase:
     def tables(self, names) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in names}
 
+    def register_catalog(self, database: str = "car_market", names=None) -> None:
+        """Create the catalog database if absent and one view per table over
+        its current segments, so SQL can use bare table names after
+        ``USE <database>``.  Rerun after a publish to follow the new segments."""
+        _, tables = self.current()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in names or sorted(t for t in tables if not t.startswith("_")):
+            decl = DECLARED_TYPES.get(name, {})
+            cols = self.spark.read.parquet(*tables[name]).columns
+            select = ", ".join(f"CAST(`{c}` AS {decl[c].simpleString()}) AS `{c}`" if c in decl else f"`{c}`"
+                               for c in cols)
+            body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{p}`" for p in tables[name])
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {body}")
+
     def new_segment(self, name: str, area: str = "") -> str:
         return os.path.join(self.root, area, name, f"segment-{uuid.uuid4().hex}")
 

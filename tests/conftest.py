@@ -23,7 +23,8 @@ def data_dir(scale: str = "sf0.01") -> str:
 def spark():
     builder = (SparkSession.builder.master("local[8]").appName("carlot-tests")
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="carlot-test-warehouse-")))
     for k, v in SCALE_CONF.items():
         builder = builder.config(k, v)
     s = builder.getOrCreate()

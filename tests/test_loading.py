@@ -133,3 +133,16 @@ def test_csv_round_trip(spark, sf01, scratch):
         assert a == b, t
     with pytest.raises(csv_tables.MissingTableError, match="nothere"):
         csv_tables.read_table_csvs(spark, folder, names=["core", "nothere"])
+
+
+def test_catalog_views_resolve_bare_names(spark, sf01, scratch):
+    db = _db(spark, scratch, sf01)
+    L.load_all_or_nothing(spark, db, _text_batch(spark, GOOD), AS_OF)
+    db.register_catalog("car_market_test")
+    spark.sql("USE car_market_test")
+    try:
+        n = spark.sql("SELECT count(*) AS n FROM core").first().n
+        assert n == db.table("core").count() == spark.read.parquet(f"{sf01}/core.parquet").count() + 2
+        assert spark.sql("SELECT count(*) AS n FROM listing_feature").first().n > 0
+    finally:
+        spark.sql("USE default")
