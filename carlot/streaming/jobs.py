@@ -87,7 +87,7 @@ def stream_crawl_detail_pages(spark: SparkSession, source: str, schema, out: str
     stream = read_stream(spark, source, schema, max_files)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        parsed = extract.parse_pages(df).persist()
+        parsed = extract.parse_pages(df, parts=extract.ITEM_PARTS).persist()
         try:
             kept, rejected = detail_items(parsed)
             _write_batch(kept, out, batch_id)
@@ -211,7 +211,7 @@ def run_stream_crawl_detail_pages(spark: SparkSession, root: str, work: str | No
     from carlot.sources.tables import read_table
     work = work or fresh_path(spark, "stream-detail-pages")
     static = read_table(spark, root, "listing_pages")
-    kept_schema = detail_items(extract.parse_pages(static))[0].schema
+    kept_schema = detail_items(extract.parse_pages(static, parts=extract.ITEM_PARTS))[0].schema
     out = os.path.join(work, "items")
     stream_crawl_detail_pages(spark, table_stream_path(root, "listing_pages"), static.schema, out,
                               os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"))
