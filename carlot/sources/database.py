@@ -12,7 +12,9 @@ latest manifest version, so they see either all of a change or none of it.
 * Segments are never rewritten in place; an append adds a segment, a delete
   writes the remaining rows as a new segment.  Old segments stay readable by
   queries that started before the switch.
-* One writer at a time is assumed.
+* One writer at a time is assumed; two writers racing for the same version
+  do not both succeed, because a version folder is created only if absent
+  and a publish checks the version it started from.
 """
 
 from __future__ import annotations

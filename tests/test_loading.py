@@ -146,3 +146,12 @@ def test_catalog_views_resolve_bare_names(spark, sf01, scratch):
         assert spark.sql("SELECT count(*) AS n FROM listing_feature").first().n > 0
     finally:
         spark.sql("USE default")
+
+
+def test_publish_refuses_a_stale_version(spark, sf01, scratch):
+    db = _db(spark, scratch, sf01)
+    version, _ = db.current()
+    other = ListingDatabase(spark, db.root)
+    other.publish({"feature": other.paths("feature")})
+    with pytest.raises(RuntimeError, match="changed during the job"):
+        db.publish({"feature": db.paths("feature")}, expected_version=version)
