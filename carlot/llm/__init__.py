@@ -16,3 +16,11 @@ DataFrame and a ``run_*`` job that applies it to a table folder:
 
 Nothing else in the library imports this package.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# What runs in Python workers is shipped with the job: executors need the
+# libraries it uses, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

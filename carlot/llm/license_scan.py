@@ -46,11 +46,11 @@ def _template_pairs(spark: SparkSession, phrases: dict, notices: dict) -> DataFr
             words = text.split()
             if not 2 <= len(words) <= 64:
                 raise ValueError(f"a template needs 2 to 64 words: {text!r}")
-            rows += [F.struct(F.lit(text).alias("template"), F.lit(label).alias("label"), F.lit(exact).alias("exact"),
-                              F.lit(len(words) - 1).alias("pairs"), F.lit(i).alias("t"),
-                              F.lit(words[i]).alias("t_first"), F.lit(words[i + 1]).alias("t_second"))
-                     for i in range(len(words) - 1)]
-    return spark.range(1).select(F.inline(F.array(*rows))).withColumn("pair", F.xxhash64("t_first", "t_second"))
+            for i, (first, second) in enumerate(zip(words, words[1:])):
+                rows += [text, label, exact, len(words) - 1, i, first, second]
+    values = ", ".join(["(?, ?, ?, ?, ?, ?, ?)"] * (len(rows) // 7))
+    return spark.sql(f"SELECT *, xxhash64(t_first, t_second) AS pair FROM VALUES {values} "
+                     "AS t(template, label, exact, pairs, t, t_first, t_second)", args=rows)
 
 
 def scan_licenses(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTICES,
