@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from carlot.functions.text import strip_ws
 from carlot.functions.urls import listing_id_from_url
-from carlot.session import broadcast_if_small
 
 
 def comfort_names(raw: DataFrame, with_listing: bool = False) -> DataFrame:
@@ -80,10 +79,9 @@ def build_listing_feature(raw: DataFrame, feature_dim: DataFrame, core: DataFram
     times is reduced on the map side and contributes one row per name.
     """
     pairs = comfort_names(raw, with_listing=True).distinct()
-    # A few names are on most listings; the name lookup is a broadcast join
-    # when the dimension is small enough (checked), so those hot names never
-    # meet in one shuffle partition.
-    dim = broadcast_if_small(feature_dim.select("feature_name", F.col("feature_id").cast("long")))
+    # A few names are on most listings: adaptive execution broadcasts the
+    # dimension while it is small in bytes and splits those hot names beyond.
+    dim = feature_dim.select("feature_name", F.col("feature_id").cast("long"))
     return (pairs.join(dim, "feature_name", "inner")
             .select("listing_id", "feature_id")
             .join(core.select("listing_id"), "listing_id", "left_semi")

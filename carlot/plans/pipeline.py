@@ -143,7 +143,7 @@ def run_write_table_csvs(spark, root, folder: str | None = None):
     paths = csv_tables.write_table_csvs(tables, folder)
     parts = []
     for name, path in paths.items():
-        back = spark.read.options(**csv_tables.CSV_READ_OPTIONS).csv(path)
+        back = spark.read.options(**csv_tables.CSV_READ_OPTIONS, multiLine="true").csv(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"),
                              F.lit(",".join(c.strip() for c in back.columns)).alias("header"), "rows"))
@@ -167,7 +167,7 @@ def run_split_listing_file(spark, root, folder: str | None = None):
     paths = csv_tables.write_table_csvs(tables, folder)
     parts = []
     for name, path in paths.items():
-        parts.append(spark.read.options(**csv_tables.CSV_READ_OPTIONS).csv(path)
+        parts.append(spark.read.options(**csv_tables.CSV_READ_OPTIONS, multiLine="true").csv(path)
                      .agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "rows"))
     rows = _union(parts).collect()

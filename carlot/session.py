@@ -61,6 +61,8 @@ def work_root(spark: SparkSession) -> str:
     """
     d = checkpoint_dir(spark)
     if d is None:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="carlot-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir() or d
@@ -70,16 +72,3 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing path under the work root for one run's output."""
     return os.path.join(work_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-
-def broadcast_if_small(df, max_rows: int = 2_000_000):
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The size is checked with one count; beyond the bound the join stays a
-    shuffle join (adaptive execution splits skewed partitions there).
-    """
-    from pyspark.sql import functions as F
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -62,11 +62,12 @@ def read_wide_csv(spark: SparkSession, path: str, multi_line: bool = False) -> D
 def double_text(c: Column) -> Column:
     """A double as plain decimal text with at least one fraction digit
     ('13700.0', '0.004'), never in exponent form."""
-    # Below 1e20 twelve fraction digits cover every value parsed from text;
-    # above, doubles are whole numbers and need only integer digits.
-    small = c.try_cast(T.DecimalType(38, 12)).cast("string")
-    whole = c.try_cast(T.DecimalType(38, 0)).cast("string")
-    dec = F.when(F.abs(c) < 1e20, small).otherwise(F.concat(whole, F.lit(".0")))
+    # Twelve fraction digits cover what has an exponent from 1e7 to 1e20;
+    # above, doubles are whole numbers, below 1e-3 they need more digits.
+    shortest = c.cast("string")
+    middle = c.try_cast(T.DecimalType(38, 12)).cast("string")
+    dec = (F.when(~shortest.contains("E"), shortest).when(F.abs(c) >= 1e20, F.format_string("%.1f", c))
+           .when(F.abs(c) >= 1, middle).otherwise(F.format_string("%.340f", c)))
     trimmed = F.regexp_replace(F.regexp_replace(dec, r"0+$", ""), r"\.$", ".0")
     return F.when(c.isNull() | F.isnan(c), F.lit(None).cast("string")).when(
         dec.isNull(), c.cast("string")).otherwise(trimmed)
@@ -111,7 +112,7 @@ class MissingTableError(FileNotFoundError):
 
 
 def read_table_csvs(spark: SparkSession, folder: str, names=tuple(SPLIT_TABLES),
-                    multi_line: bool = False) -> dict[str, DataFrame]:
+                    multi_line: bool = True) -> dict[str, DataFrame]:
     """The staged tables by name, all text, header names stripped, with ``_ord``.
 
     Raises :class:`MissingTableError` naming every missing table.

@@ -23,6 +23,7 @@ import datetime as dt
 import logging
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,10 +100,13 @@ def stream_crawl_detail_pages(spark: SparkSession, source: str, schema, out: str
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All micro-batch outputs of a stream folder (without the batch column)."""
+    """All micro-batch outputs of a stream folder (without the batch column);
+    empty when the stream has not written yet."""
     try:
         df = spark.read.schema(schema).parquet(folder)
-    except Exception:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 
@@ -161,6 +165,9 @@ def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
         typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of))
         base = {t: db.read_paths(t, base_paths[t]) for t in LISTING_TABLES}
         added = loading.insert_ignore(base, typed_tables)
+        # Satellite rows come in only with the core row they belong to.
+        new_ids = added["core"].select("listing_id")
+        added = {t: df if t == "core" else df.join(new_ids, "listing_id", "left_semi") for t, df in added.items()}
         segments = {t: base_paths[t] + [db.write_segment(t, added[t], AREA)] for t in LISTING_TABLES}
         added_ids = None
         for t in LISTING_TABLES:
