@@ -19,10 +19,12 @@ from carlot.llm.tokenizer import WORDS, ByteLevelBpe, tokenizer_path
 from carlot.llm.word_blocks import _column, answer_words, apply_answers, bucket_count
 
 
-def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
-    """``doc_id, ids`` per document row.
+def encode(docs: DataFrame, bpe: ByteLevelBpe, decoded: bool = False) -> DataFrame:
+    """``doc_id, ids, ids_sha256`` per document row, and on request
+    ``decoded``, the ids turned back into text in the same step (see ``decode``).
 
-    The ids are those the vocabulary's own library gives without added tokens.
+    ``ids_sha256`` is the digest of the ids as little-endian unsigned 32-bit
+    integers.  The ids are those the vocabulary's own library gives without added tokens.
     NULL and empty texts have no ids; repeated rows each get their row; other
     columns are ignored.  ``docs`` must come from files (see ``word_blocks``).
     """
@@ -33,6 +35,7 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("words"))
     content, buckets = bpe.content, bucket_count(rows)
     split = lambda table: _column(table, "words")
+    decode_lists = _decoder(bpe) if decoded else None
 
     def word_ids(words: pa.Array, _):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,10 +48,14 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
     def join_ids(kept: pa.Table, lengths: np.ndarray, codes: np.ndarray, values: pa.Array) -> pa.Table:
         ids = values.take(pa.array(codes)) if len(codes) else pa.array([], pa.list_(pa.int32()))
         ends = _row_ends(ids)[np.concatenate([[0], np.cumsum(lengths)])]
-        return kept.append_column("ids", pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids.flatten()))
+        flat = ids.flatten()
+        raw, cuts = flat.to_numpy().astype("<u4"), ends.tolist()
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+        out = kept.append_column("ids", lists).append_column("ids_sha256", pa.array([hashlib.sha256(raw[i:j]).hexdigest() for i, j in zip(cuts, cuts[1:])], pa.string()))
+        return out.append_column("decoded", decode_lists(lists)) if decode_lists else out
 
     answers = answer_words(rows, split, word_ids, buckets)
-    return apply_answers(rows, split, answers, lambda b: b.rows.select(["doc_id"]), join_ids, "doc_id long, ids array<int>", buckets)
+    return apply_answers(rows, split, answers, lambda b: b.rows.select(["doc_id"]), join_ids, "doc_id long, ids array<int>, ids_sha256 string" + (", decoded string" if decoded else ""), buckets)
 
 
 def _row_ends(lists: pa.ListArray) -> np.ndarray:
@@ -57,15 +64,19 @@ def _row_ends(lists: pa.ListArray) -> np.ndarray:
 
 
 def _decoder(bpe: ByteLevelBpe):
-    """A function from a list-of-ids array to the decoded texts, as bytes."""
-    pieces = bpe.pieces()
-    sizes = np.array([len(p) for p in pieces])
-
-    def decode_lists(ids: pa.ListArray) -> list[bytes]:
-        flat = ids.flatten().to_numpy()
-        ends = np.concatenate([[0], np.cumsum(sizes[flat])])[_row_ends(ids)].tolist()
-        joined = b"".join(map(pieces.__getitem__, flat.tolist()))
-        return [joined[i:j] for i, j in zip(ends, ends[1:])]
+    """A function from a list-of-ids array to the decoded texts."""
+    pieces = pa.array(bpe.pieces(), pa.binary())
+
+    def decode_lists(ids: pa.ListArray) -> pa.Array:
+        found = pieces.take(ids.flatten())  # one run of bytes for all rows
+        _, ends, joined = found.buffers()
+        ends = np.frombuffer(ends, np.int32, len(found) + 1)[_row_ends(ids)] if len(found) else np.zeros(len(ids) + 1, np.int32)
+        texts = pa.Array.from_buffers(pa.string(), len(ids), [None, pa.py_buffer(ends), joined])
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:  # ids that no text gives can stand for broken UTF-8
+            texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts.view(pa.binary())], pa.string())
+        return texts
     return decode_lists
 
 
@@ -78,27 +89,13 @@ def decode(encoded: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            texts = [t.decode("utf-8", "replace") for t in decode_lists(batch.column("ids"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode_lists(batch.column("ids"))], names=[*batch.schema.names, "decoded"])
 
     return kept.mapInArrow(run, f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in kept.schema)}, decoded string")
 
 
-def ids_digest(decoded: DataFrame) -> DataFrame:
-    """``decoded`` with ``ids`` replaced by their number and a digest of them
-    as little-endian unsigned 32-bit integers."""
-    def run(batches):
-        for batch in batches:
-            ids = batch.column("ids")
-            flat, ends = ids.flatten().to_numpy().astype("<u4"), _row_ends(ids).tolist()
-            digests = [hashlib.sha256(flat[i:j]).hexdigest() for i, j in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids.value_lengths().cast(pa.int64()), pa.array(digests, pa.string()), batch.column("decoded")],
-                                             names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
-    return decoded.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded string")
-
-
 def run_encode_decode(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document; number and digests of ids and decoded texts."""
     bpe = ByteLevelBpe.read(tokenizer or tokenizer_path("byte_bpe_50k.json"))
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
-    return ids_digest(decode(encode(docs, bpe), bpe)).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode(docs, bpe, decoded=True).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

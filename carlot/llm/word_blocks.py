@@ -1,6 +1,6 @@
 """Looking up something for every word of every text, without a row per word.
 
-Texts are taken in *blocks* of a few million words.  A block is its distinct
+Texts are taken in *blocks* of about a million words.  A block is its distinct
 words and, per text, the places of its words in that list.  Only the distinct
 words travel: each block sends them, in parts by hash bucket, to the task that
 knows the bucket; there equal words of all blocks meet, are looked up once, and
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 
 
 def pack(table: pa.Table) -> bytes:
@@ -63,15 +63,20 @@ class Block:
 
 def blocks(batches, split):
     """Blocks of a task's Arrow batches; ``split`` turns a table of rows into a list of words per row."""
-    held, words = [], 0
+    held, count = [], 0
     for batch in batches:
-        if batch.num_rows:
-            rows = pa.Table.from_batches([batch])
-            held.append((rows, split(rows)))
-            words += len(held[-1][1].flatten())
-        if words >= BLOCK_WORDS:
-            yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
-            held, words = [], 0
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        words = split(rows)
+        before = np.cumsum(words.value_lengths().fill_null(0).to_numpy())
+        cuts = [0, *(np.flatnonzero(np.diff(before // BLOCK_WORDS)) + 1).tolist(), len(words)]
+        for i, j in zip(cuts, cuts[1:]):
+            held.append((rows.slice(i, j - i), words.slice(i, j - i)))
+            count += int(before[j - 1] - (before[i - 1] if i else 0))
+            if count >= BLOCK_WORDS:
+                yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
+                held, count = [], 0
     if held:
         yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
 
