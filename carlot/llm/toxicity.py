@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carlot.llm.texts import stored
+from carlot.llm.texts import bind, positions, stored
 from carlot.llm.word_blocks import Block, _column, blocks
 
 LEXICON_VOTERS = 12
@@ -80,9 +80,10 @@ def _count_entries(batches):
 def find_lexicon(docs: DataFrame, chosen: DataFrame, size: int = 400) -> list[str]:
     """Entries that at least 3 in 100 toxic texts hold and hardly any other;
     ``chosen`` is small enough to broadcast."""
-    # Of near copies, which share their smallest word hash, one counts.
+    # Of near copies, which share their smallest hash of three words, one counts.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .withColumn("sketch", F.array_min(F.transform(F.split(F.coalesce("text", F.lit("")), " "), lambda w: F.xxhash64(w)))) \
+        .withColumn("sketch", bind(F.split(F.coalesce("text", F.lit("")), " "), lambda w: F.array_min(F.transform(
+            positions(F.greatest(F.size(w) - 2, F.lit(1))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))))) \
         .groupBy("sketch").agg(F.max_by(F.struct("text", "toxic"), "doc_id").alias("t")).select("t.*")
     texts = stored(texts, "labelled-texts")
     toxic = texts.where("toxic = 1").count()
