@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlot.llm.texts import stored
 from carlot.llm.tokenizer import token_counter, tokenizer_path
 from carlot.session import fresh_path
 
@@ -49,8 +50,9 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str) -> DataFrame:
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))
     misses = texts.select("digest", "text").join(known(), "digest", "left_anti").groupBy("digest").agg(F.first("text").alias("text"))
     misses.mapInArrow(_count(os.path.basename(tokenizer), content), CACHE_SCHEMA).write.mode("append").parquet(folder)
-    # Jobs that append at the same time may store a count twice.
-    counts = known().groupBy("digest").agg(F.first("n_tokens").alias("n_tokens"))
+    # Jobs that append at the same time may store a count twice.  Written, so
+    # that the join below can split the copies of a very common text.
+    counts = stored(known().groupBy("digest").agg(F.first("n_tokens").alias("n_tokens")), "text-counts")
     return texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "digest").join(counts, "digest", "left").select("doc_id", "n_bytes", "n_tokens")
 
 
