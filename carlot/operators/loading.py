@@ -115,14 +115,15 @@ def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame
 
 
 def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[str, DataFrame],
-                        as_of: dt.date | None = None) -> DataFrame:
+                        as_of: dt.date | None = None, unique: bool = False) -> DataFrame:
     """Load a staged batch (six text tables) into the database, all or nothing.
 
     Steps: require columns and tables; clean; conform to the declared types;
     range-check every offered row; select insert-ignore additions; key- and
     foreign-key-check them.  Any problem: outcome ``rolled_back``, nothing
     written.  Otherwise the additions are written as new segments and all
-    six tables are switched in one manifest version (``loaded``).
+    six tables are switched in one manifest version (``loaded``).  ``unique``
+    says that every staged table has one row per listing already.
 
     Returns one row per table: table_name, offered, added, outcome.
     """
@@ -134,7 +135,7 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
     stored = db.tables(LISTING_TABLES)
     # The cleaned batch feeds the counts, every check and the writes: keep it
     # (memory, spilling to disk) instead of re-deriving it for each of them.
-    cleaned = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in clean_all(staged, as_of).items()}
+    cleaned = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in clean_all(staged, as_of, unique).items()}
     try:
         return _load_cleaned(spark, db, staged, cleaned, stored, version, as_of)
     finally:

@@ -85,13 +85,14 @@ def _rule(kind: str, c: Column) -> Column:
 
 
 def clean_staged(table: str, staged: DataFrame, as_of: dt.date | None = None,
-                 order: str = ORDER) -> DataFrame:
+                 order: str = ORDER, unique: bool = False) -> DataFrame:
     """Clean one staged text table for loading.
 
     Output: listing_id (bigint) and the table's columns, typed (numbers
     double, integers bigint, flags boolean, text stripped), plus ``order``.
     Columns the table lacks are NULL.  ``as_of`` (default today, UTC) bounds
-    the model year.
+    the model year.  ``unique`` says that the table has one row per listing
+    already, which spares the shuffle that keeps the first.
     """
     rules = COLUMN_RULES[table]
     df = staged
@@ -104,14 +105,17 @@ def clean_staged(table: str, staged: DataFrame, as_of: dt.date | None = None,
     typed = df.select(F.col(order), *[v.alias(k) for k, v in cols.items()])
     # Keep the first row per id in table order.  Ids are coerced first, so
     # two spellings of one id ('7' and '7.0') collapse here.
-    out = keep_first(typed.where(F.col("listing_id").isNotNull()), "listing_id", order)
+    out = typed.where(F.col("listing_id").isNotNull())
+    if not unique:
+        out = keep_first(out, "listing_id", order)
     if table == "core":
         out = out.where(F.col("url").isNotNull())
     return out.select("listing_id", *rules.keys(), order)
 
 
-def clean_all(staged: dict[str, DataFrame], as_of: dt.date | None = None) -> dict[str, DataFrame]:
-    return {t: clean_staged(t, df, as_of) for t, df in staged.items()}
+def clean_all(staged: dict[str, DataFrame], as_of: dt.date | None = None,
+              unique: bool = False) -> dict[str, DataFrame]:
+    return {t: clean_staged(t, df, as_of, unique=unique) for t, df in staged.items()}
 
 
 # Output types of the single-table cleaning reports.
@@ -177,22 +181,26 @@ def conform_to_schema(cleaned: dict[str, DataFrame], order: str = ORDER):
     return typed, violations
 
 
-def staged_batch(wide: DataFrame, materialize: bool = False) -> dict[str, DataFrame]:
-    """The six split tables as staged text, exactly as their CSV files hold
+def staged_batch(wide: DataFrame, materialize: bool = False,
+                 tables=tuple(SPLIT_TABLES)) -> dict[str, DataFrame]:
+    """The split tables as staged text, exactly as their CSV files hold
     them (see :func:`carlot.sources.csv_tables.write_table_csvs`), with the
-    wide file's line order as table order.
+    wide file's line order as table order and one row per listing.  Only the
+    columns that ``tables`` need are read.
 
     Used to clean a batch straight from the wide file without the CSV hop;
     the text is the same either way.  ``materialize`` checkpoints the
     deduplicated rows once for jobs that read the batch several times.
     """
+    needed = {"line_no", "url"}.union(*[SPLIT_TABLES[t] for t in tables])
+    wide = wide.drop(*[c for c in wide.columns if c.strip() not in needed])
     parsed = split_wide(wide).withColumnRenamed("line_no", ORDER)
     if materialize:
         # One deduplicated batch feeds six tables; keep it instead of
         # recomputing the keep-first shuffle for each.
         work_root(wide.sparkSession)
         parsed = parsed.checkpoint()
-    return {t: as_text(parsed.select(*cols, ORDER)) for t, cols in SPLIT_TABLES.items()}
+    return {t: as_text(parsed.select(*SPLIT_TABLES[t], ORDER)) for t in tables}
 
 
 # ---------------------------------------------------------------------------

@@ -129,7 +129,8 @@ def run_derive_listing_id(spark, root):
 
 
 def run_dedupe_listings(spark, root):
-    return wide.dedupe_listings(wide.scan_wide(_wide(spark, root))).select("listing_id", "line_no", "url")
+    rows = _wide(spark, root).select("line_no", "url")
+    return wide.dedupe_listings(wide.scan_wide(rows)).select("listing_id", "line_no", "url")
 
 
 def run_split_tables(spark, root):
@@ -182,13 +183,13 @@ def run_split_listing_file(spark, root, folder: str | None = None):
 # ---------------------------------------------------------------------------
 
 def _cleaned(spark, root, as_of):
-    return staged.clean_all(staged.staged_batch(_wide(spark, root)), as_of)
+    return staged.clean_all(staged.staged_batch(_wide(spark, root)), as_of, unique=True)
 
 
 def _clean_one(table):
     def run(spark, root, as_of: dt.date | None = None):
-        batch = staged.staged_batch(_wide(spark, root))
-        return staged.cleaned_report(table, staged.clean_staged(table, batch[table], as_of))
+        batch = staged.staged_batch(_wide(spark, root), tables=[table])
+        return staged.cleaned_report(table, staged.clean_staged(table, batch[table], as_of, unique=True))
     run.__name__ = f"run_clean_{table}"
     run.__doc__ = f"Cleaned staged {table} rows of the wide file's batch."
     return run
@@ -204,7 +205,7 @@ run_clean_status = _clean_one("status")
 
 def run_stage_row_counts(spark, root, as_of: dt.date | None = None):
     batch = staged.staged_batch(_wide(spark, root))
-    return staged.stage_row_counts(batch, staged.clean_all(batch, as_of))
+    return staged.stage_row_counts(batch, staged.clean_all(batch, as_of, unique=True))
 
 
 def run_conform_to_schema(spark, root, as_of: dt.date | None = None):
@@ -229,7 +230,7 @@ def run_load_all_or_nothing(spark, root, as_of: dt.date | None = None, db_root:
     if db.current()[0] == 0:
         db.register(root, DATABASE_TABLES)
     batch = staged.staged_batch(_wide(spark, root), materialize=True)
-    return loading.load_all_or_nothing(spark, db, batch, as_of)
+    return loading.load_all_or_nothing(spark, db, batch, as_of, unique=True)
 
 
 # ---------------------------------------------------------------------------
@@ -323,12 +324,17 @@ def run_write_partitioned_fact(spark, root, path: str | None = None):
     return fact_ops.fact_year_counts(fact_ops.read_fact(spark, _write_fact(spark, root, path)))
 
 
+def _stored_fact(spark, root, path):
+    """The fact table stored at ``path``; without a path, one built for this run."""
+    return fact_ops.read_fact(spark, path or _write_fact(spark, root))
+
+
 def run_fact_make_prices(spark, root, path: str | None = None):
-    return fact_ops.fact_make_prices(fact_ops.read_fact(spark, _write_fact(spark, root, path)))
+    return fact_ops.fact_make_prices(_stored_fact(spark, root, path))
 
 
 def run_fact_segment_summary(spark, root, path: str | None = None):
-    return fact_ops.fact_segment_summary(fact_ops.read_fact(spark, _write_fact(spark, root, path)))
+    return fact_ops.fact_segment_summary(_stored_fact(spark, root, path))
 
 
 def run_write_clustered(spark, root, folder: str | None = None):

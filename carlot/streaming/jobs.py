@@ -162,7 +162,7 @@ def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
             candidates = wide.keep_first(state.unionByName(candidates), "listing_id", "_ord")
         merged = candidates.checkpoint()
         batch = {t: as_text(merged.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
-        typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of))
+        typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of, unique=True))
         base = {t: db.read_paths(t, base_paths[t]) for t in LISTING_TABLES}
         added = loading.insert_ignore(base, typed_tables)
         # Satellite rows come in only with the core row they belong to.

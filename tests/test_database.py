@@ -2,6 +2,7 @@
 
 import pytest
 
+from carlot.model import FOREIGN_KEYS
 from carlot.operators import fact as FT
 from carlot.operators import features as FE
 from carlot.operators import integrity as IG
@@ -28,3 +29,18 @@ CASES = [
 def test_database_job_matches_sql(spark, scale, name, run, sql, ordered):
     folder = data_dir(scale)
     assert_matches_sql(run(spark, folder), duck(folder), sql, ordered)
+
+
+def test_orphans_of_every_foreign_key_are_found(spark):
+    """One made-up parent and, per child column, one orphan value in two rows."""
+    parents = {parent: pcol for _, _, parent, pcol in FOREIGN_KEYS}
+    tables = {t: spark.createDataFrame([(1,)], f"{c} long") for t, c in parents.items()}
+    columns = {}
+    for child, col, _, _ in FOREIGN_KEYS:
+        columns.setdefault(child, []).append(col)
+    for child, cols in columns.items():
+        rows = [tuple(v + i if v > 1 else v for i in range(len(cols))) for v in (1, 70, 70)] + [(None,) * len(cols)]
+        tables[child] = spark.createDataFrame(rows, ", ".join(f"{c} long" for c in cols))
+    want = {(child, col, 70 + columns[child].index(col), 2) for child, col, _, _ in FOREIGN_KEYS}
+    assert len(want) == 7
+    assert {tuple(r) for r in IG.check_foreign_keys(tables).collect()} == want

@@ -42,10 +42,12 @@ def test_lag_across_partitions(spark):
     rows = [(1, i, i // 3) for i in range(300)] + [(2, 0, 5), (3, 0, 7), (3, 1, 7)]
     df = spark.createDataFrame(rows, "k bigint, t bigint, v bigint").repartition(7)
     spark.conf.set("spark.sql.shuffle.partitions", "13")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         got = {(r.k, r.t): r.prev for r in lag_by_key(df, "k", ["t"], "v").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     want = {}
     for k in {r[0] for r in rows}:
         seq = sorted((t, v) for kk, t, v in rows if kk == k)

@@ -66,8 +66,14 @@ def test_crawl_detail_pages_law(spark, sf01, scratch):
 def test_index_cards_follow_the_walk(spark, sf01, scratch):
     cards = C.run_crawl_index_cards(spark, sf01, feed_path=os.path.join(scratch, "cards"))
     walk = C.run_follow_next_pages(spark, sf01)
-    assert {r.page_id for r in cards.collect()} <= {r.page_id for r in walk.collect()}
-    assert cards.count() > 100
+    on_page = {}
+    for c in C.run_extract_cards(spark, sf01).collect():
+        on_page.setdefault(c.page_id, []).append((c.position, c.name, c.price, c.address, c.url))
+    want = [(w.seed_page_id, w.step, w.page_id, *card)
+            for w in sorted(walk.collect(), key=lambda w: (w.seed_page_id, w.step))
+            for card in sorted(on_page.get(w.page_id, []), key=lambda card: card[0])]
+    assert [tuple(r) for r in cards.collect()] == want
+    assert len(want) > 100
 
 
 def _plan(df) -> str:
@@ -88,6 +94,22 @@ def test_fact_queries_prune_year_folders(spark, sf01, scratch):
     assert len(folders) > 10
 
 
+def test_fact_reports_query_the_stored_table(spark, sf01, scratch):
+    path = os.path.join(scratch, "fact")
+    P.run_write_partitioned_fact(spark, sf01, path=path)
+    files = sorted(os.walk(path))
+    nowhere = os.path.join(scratch, "no-tables-here")
+    assert P.run_fact_make_prices(spark, nowhere, path=path).count() == 10
+    assert P.run_fact_segment_summary(spark, nowhere, path=path).first().listings > 0
+    assert sorted(os.walk(path)) == files
+
+
+def test_staged_cleaner_reads_its_columns_and_shuffles_once(spark, sf01):
+    plan = P.run_clean_core(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<line_no:bigint,url:string>" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_top_k_per_make_limits_before_the_shuffle(spark, sf01):
     assert "WindowGroupLimit" in _plan(M.run_top_listings_per_make(spark, sf01))
 
@@ -99,10 +121,15 @@ def test_reports_stay_in_the_jvm(spark, sf01):
 
 
 def test_clustered_files_hold_disjoint_ranges(spark, sf01, scratch):
-    P.run_write_clustered(spark, sf01, folder=scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        P.run_write_clustered(spark, sf01, folder=scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     df = spark.read.parquet(os.path.join(scratch, "pricing")).withColumn("f", F.input_file_name())
     ranges = sorted((r.lo, r.hi) for r in df.where(F.col("year").isNotNull())
                     .groupBy("f").agg(F.min("year").alias("lo"), F.max("year").alias("hi")).collect())
+    assert len(ranges) > 4
     for (a_lo, a_hi), (b_lo, b_hi) in zip(ranges, ranges[1:]):
         assert a_hi <= b_lo
     assert df.count() == spark.read.parquet(f"{sf01}/pricing.parquet").count()
