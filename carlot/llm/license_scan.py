@@ -47,10 +47,10 @@ def _template_pairs(spark: SparkSession, phrases: dict, notices: dict) -> DataFr
             if not 2 <= len(words) <= 64:
                 raise ValueError(f"a template needs 2 to 64 words: {text!r}")
             for i, (first, second) in enumerate(zip(words, words[1:])):
-                rows += [text, label, exact, len(words) - 1, i, first, second]
-    values = ", ".join(["(?, ?, ?, ?, ?, ?, ?)"] * (len(rows) // 7))
-    return spark.sql(f"SELECT *, xxhash64(t_first, t_second) AS pair FROM VALUES {values} "
-                     "AS t(template, label, exact, pairs, t, t_first, t_second)", args=rows)
+                rows.append(F.struct(*[F.lit(value).alias(name) for name, value in {
+                    "template": text, "label": label, "exact": exact, "pairs": len(words) - 1,
+                    "t": i, "t_first": first, "t_second": second}.items()]))
+    return spark.range(1).select(F.inline(F.array(*rows))).withColumn("pair", F.xxhash64("t_first", "t_second"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTICES,
