@@ -1,7 +1,7 @@
 """Toxicity by weak supervision.
 
-A bounded sample of labelled texts gives lexicons: words and word beginnings
-that toxic texts share and others lack.  The lexicons are dealt to voters;
+Labelled texts give lexicons: words and word beginnings that surely mark toxic
+texts, however few of all toxic texts hold them.  The lexicons are dealt to voters;
 two more voters look at patterns, insults close together and their share of
 the text.  Over all texts, labelled or not, a generative model of the votes
 estimates how often each voter fires on toxic and on clean texts and how the
@@ -11,6 +11,7 @@ over the lexicon entries, which scores every text.
 
 from __future__ import annotations
 
+import math
 import os
 import string
 import zlib
@@ -28,6 +29,7 @@ from carlot.llm.word_blocks import Block, _column, blocks
 LEXICON_VOTERS = 12
 VOTERS = LEXICON_VOTERS + 2  # at most 2 ** VOTERS different votes
 BEGINNINGS = (4, 5, 6)
+SKETCHES = 4  # near copies share at least one of so many
 REPEATS = 0.3  # correlation, given the label, from which one voter counts as repeating another
 EDGES = string.punctuation + "«»“”„’…¡¿"
 
@@ -65,31 +67,52 @@ def _count_entries(batches):
     """Texts per lexicon entry, by label."""
     for block in blocks(batches, _split):
         toxic = _column(block.rows, "toxic").to_numpy()
-        rows = np.repeat(np.arange(len(block.lengths)), block.lengths)
         names, numbers = {}, []
         for w in block.words.to_pylist():
             numbers.append([names.setdefault(e, len(names)) for e in _entries(w)])
-        seen = np.unique(np.concatenate([rows[:0], np.repeat(rows, [len(numbers[c]) for c in block.codes]) * len(names)
-                                         + np.fromiter((e for c in block.codes for e in numbers[c]), np.int64)]))
+        sizes, flat = np.fromiter(map(len, numbers), np.int64, len(numbers)), np.fromiter((e for x in numbers for e in x), np.int64)
+        rows = np.repeat(np.arange(len(block.lengths)), block.lengths)
+        row, code = np.divmod(np.unique(rows * max(len(numbers), 1) + block.codes), max(len(numbers), 1))
+        each = sizes[code]
+        at = np.arange(each.sum()) + np.repeat((np.cumsum(sizes) - sizes)[code] - (np.cumsum(each) - each), each)
+        seen = np.unique(np.repeat(row, each) * len(names) + flat[at])
         row, entry = np.divmod(seen, max(len(names), 1))
         bad = np.bincount(entry, toxic[row], len(names)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(list(names), pa.string()), pa.array(bad), pa.array(np.bincount(entry, minlength=len(names)) - bad)],
                                          names=["entry", "toxic", "clean"])
 
 
-def find_lexicon(docs: DataFrame, chosen: DataFrame, size: int = 400) -> list[str]:
-    """Entries that at least 3 in 100 toxic texts hold and hardly any other;
-    ``chosen`` is small enough to broadcast."""
-    # Of near copies, which share their smallest hash of three words, one counts.
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id") \
-        .withColumn("sketch", bind(F.split(F.coalesce("text", F.lit("")), " "), lambda w: F.array_min(F.transform(
-            positions(F.greatest(F.size(w) - 2, F.lit(1))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))))) \
-        .groupBy("sketch").agg(F.max_by(F.struct("text", "toxic"), "doc_id").alias("t")).select("t.*")
-    texts = stored(texts, "labelled-texts")
-    toxic = texts.where("toxic = 1").count()
-    found = texts.mapInArrow(_count_entries, "entry string, toxic long, clean long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")) \
-        .where((F.col("toxic") >= max(5, 0.03 * toxic)) & (F.col("clean") <= 0.03 * F.col("toxic")))
-    return [r.entry for r in found.orderBy(F.desc("toxic"), "entry").limit(size).collect()]
+def _one_of_near_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of one text of each group of near copies, which
+    mostly share the smallest hashes of their runs of three words."""
+    smallest = lambda hashes, k: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k)))))
+    runs = lambda w: F.transform(positions(F.greatest(F.size(w) - 2, F.lit(1))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
+    kept = texts.select("doc_id", "toxic", bind(bind(F.split(F.coalesce("text", F.lit("")), " "), runs), lambda hashes: F.array(
+        *[F.xxhash64(smallest(hashes, 2 * k), smallest(hashes, 2 * k + 1)) for k in range(SKETCHES)])).alias("sketches"))
+    for k in range(SKETCHES):
+        kept = kept.groupBy(F.get("sketches", F.lit(k)).alias("sketch")).agg(F.max(F.struct("doc_id", "toxic", "sketches")).alias("t")).select("t.*")
+    return kept.select("doc_id", "toxic")
+
+
+def find_lexicon(docs: DataFrame, chosen: DataFrame, size: int = 50_000) -> list[str]:
+    """Entries that mark toxic texts more surely than chance would bring forth
+    among all entries, with ten toxic texts or more to a clean one; at most
+    ``size``, the surest first.  ``chosen`` is small enough to broadcast."""
+    texts = docs.select("doc_id", "text")
+    kept = stored(_one_of_near_copies(texts.join(F.broadcast(chosen), "doc_id")), "labelled-texts")
+    n_toxic, n = kept.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    counted = stored(texts.join(F.broadcast(kept), "doc_id").mapInArrow(_count_entries, "entry string, toxic long, clean long")
+                     .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "entry-counts")
+    # Log-likelihood ratio of the entry's own toxic share against that of all texts.
+    share, holders = (n_toxic + 1) / (n + 2), F.col("toxic") + F.col("clean")
+    gain = lambda count, usual: F.when(count > 0, count * F.log(count / (holders * usual))).otherwise(0.0)
+    surety = gain(F.col("toxic"), share) + gain(F.col("clean"), 1 - share)
+    found = counted.withColumn("surety", surety).where((F.col("toxic") > holders * share) & (F.col("toxic") >= 10 * F.col("clean"))
+                                                       & (F.col("surety") > math.log(max(counted.count(), 1))))
+    names = [r.entry for r in found.orderBy(F.desc("surety"), "entry").limit(size).collect()]
+    # A beginning already matches every word and longer beginning that starts with it.
+    known = set(names)
+    return [e for e in names if not any(e.removesuffix("*")[:n] + "*" in known for n in BEGINNINGS if n < len(e.removesuffix("*")))]
 
 
 def _vote(lexicon: dict[str, int]):
@@ -142,30 +165,31 @@ def label_posteriors(votes: np.ndarray, counts: np.ndarray, known: np.ndarray, r
 
 def _fit_linear(held: list[list[int]], labels: np.ndarray, counts: np.ndarray, size: int, rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on 0/1 features by adaptive gradient steps."""
-    x = np.zeros((len(held), size + 1), np.float32)
-    for i, entries in enumerate(held):
-        x[i, entries] = 1
-    x[:, size] = 1
+    row = np.repeat(np.arange(len(held)), [len(x) for x in held])
+    entry = np.fromiter((e for x in held for e in x), np.int64, len(row))
     w, squares, share = np.zeros(size + 1), np.full(size + 1, 1e-9), counts / counts.sum()
     for _ in range(rounds):
-        step = ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - labels) * share) @ x
-        step[:size] += 1e-6 * w[:size]
+        sums = np.bincount(row, w[entry], len(held)) + w[size]
+        error = (1 / (1 + np.exp(-np.clip(sums, -30, 30))) - labels) * share
+        step = np.append(np.bincount(entry, error[row], size) + 1e-6 * w[:size], error.sum())
         squares += step * step
         w -= 0.5 * step / np.sqrt(squares)
     return w[:size], float(w[size])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, max_fitted: int = 20_000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_fitted: int = 20_000) -> ToxicityModel:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
-    At most ``max_labelled`` labelled texts give the lexicon and at most
+    All labelled texts give the lexicon, or about ``max_labelled`` where there
+    are more, for their labels are broadcast; at most
     ``max_fitted`` texts with votes train the classifier; both are chosen by
     hash.  The votes are counted over all texts.  Without toxic labels the
     model finds nothing toxic.
     """
-    # At most max_labelled rows of two numbers, written once and broadcast.
-    chosen = stored(labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-                    .orderBy(F.xxhash64("doc_id")).limit(max_labelled), "chosen-labels")
+    chosen = stored(labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
+    labelled = chosen.count()
+    if labelled > max_labelled:
+        chosen = chosen.where(F.pmod(F.xxhash64("doc_id"), F.lit(labelled)) < max_labelled)
     names = find_lexicon(docs, chosen)
     lexicon = {e: i for i, e in enumerate(names)}
     if not lexicon:
