@@ -177,13 +177,25 @@ def _fit_linear(held: list[list[int]], labels: np.ndarray, counts: np.ndarray, s
     return w[:size], float(w[size])
 
 
+def choose_patterns(patterns: DataFrame, limit: int) -> DataFrame:
+    """``entries, votes, weight`` of all patterns, weighing as much as their
+    ``count``.  Of more than ``limit``, frequent ones stay as they are and each
+    rare one stays with a chance in proportion to its count, weighing as much
+    as those it stands for."""
+    n, total = patterns.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
+    least = total / limit if n > limit else 0.0
+    chance = F.pmod(F.xxhash64("entries", "votes"), F.lit(1 << 30)) / float(1 << 30)
+    return patterns.where(chance * least < F.col("count")).select("entries", "votes", F.greatest(F.col("count").cast("double"), F.lit(least)).alias("weight"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_000, max_fitted: int = 20_000) -> ToxicityModel:
     """Learn from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     All labelled texts give the lexicon, or about ``max_labelled`` where there
-    are more, for their labels are broadcast; at most
-    ``max_fitted`` texts with votes train the classifier; both are chosen by
-    hash.  The votes are counted over all texts.  Without toxic labels the
+    are more, for their labels are broadcast.  Texts with equal entries and
+    votes train the classifier as one pattern with their number as its weight;
+    of more than ``max_fitted`` patterns a representative choice does.  The
+    votes are counted over all texts.  Without toxic labels the
     model finds nothing toxic.
     """
     chosen = stored(labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")), "labels")
@@ -201,10 +213,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_0
     counts = np.array([r["count"] for r in seen], float)
     known = np.array([np.nan if r.toxic is None else r.toxic for r in seen], float)
     posterior = dict(zip((r.votes for r in seen), label_posteriors(bits, counts, known)))
-    sample = votes.where("votes > 0").orderBy(F.xxhash64("entries", "votes")).limit(max_fitted).collect()
+    patterns = stored(votes.where("votes > 0").groupBy("entries", "votes").count(), "toxicity-patterns")
+    sample = choose_patterns(patterns, max_fitted).collect()  # about max_fitted rows at most
     silent = counts[bits.sum(axis=1) == 0].sum()
     labels_ = np.array([posterior[r.votes] for r in sample] + [posterior.get(0, 0.0)])
-    weights = np.array([(counts.sum() - silent) / max(len(sample), 1)] * len(sample) + [max(silent, 1)])
+    weights = np.array([r.weight for r in sample] + [max(silent, 1)], float)
     return ToxicityModel(lexicon, *_fit_linear([r.entries for r in sample] + [[]], labels_, weights, len(lexicon)))
 
 
