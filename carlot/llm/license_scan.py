@@ -4,8 +4,9 @@ Every pair of neighbouring words of a document is joined with the word pairs
 of short licence templates.  A match at document word ``p`` and template word
 ``t`` votes for the diagonal ``p - t``, the place where the template would
 start.  A phrase stands in the text where one diagonal collects all its pairs.
-A longer notice may differ by a few words: neighbouring diagonals are merged
-and the notice counts when enough of its pairs are covered.
+A longer notice may differ by a few words: pairs may also skip a word, in the
+text or in the template, neighbouring diagonals are merged, and the notice
+counts when enough of its words are covered, with all that tell it from others.
 """
 
 from __future__ import annotations
@@ -25,31 +26,37 @@ PHRASES = {
     "mit license": "mit",
 }
 
-# Opening words of well-known notices; at most 63 word pairs each.
+# Opening words of well-known notices, and a name that stands in many wordings; at most 64 words each.
+# Words marked with * tell a licence from its relatives and must stand in the text.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the *apache license version *2 0": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "this work is licensed under a creative commons attribution": "cc-by",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "licensed under the *gnu *general public license version *3": "gpl-3.0",
+    "licensed under the *gnu *lesser general public license": "lgpl",
+    "*gnu *lesser general public license": "lgpl",
+    "this work is licensed under a *creative *commons *attribution": "cc-by",
+    "licensed under *cc *by *nc 4 0": "cc-by-nc-4.0",
+    "this source code form is subject to the terms of the *mozilla public license": "mpl",
 }
 
 
 def _template_pairs(spark: SparkSession, phrases: dict, notices: dict) -> DataFrame:
-    """One row per word pair of every template; as many rows as the templates have words."""
+    """One row per word pair of every template, for notices also of words with one between them."""
     rows = []
+    signed = lambda bits: bits - (1 << 64) if bits >> 63 else bits
     for exact, group in ((True, phrases), (False, notices)):
         for text, label in group.items():
-            words = text.split()
+            words = text.replace("*", "").split()
             if not 2 <= len(words) <= 64:
                 raise ValueError(f"a template needs 2 to 64 words: {text!r}")
-            for i, (first, second) in enumerate(zip(words, words[1:])):
-                rows.append(F.struct(*[F.lit(value).alias(name) for name, value in {
-                    "template": text, "label": label, "exact": exact, "pairs": len(words) - 1,
-                    "t": i, "t_first": first, "t_second": second}.items()]))
+            needed = signed(sum(1 << i for i, word in enumerate(text.split()) if word.startswith("*")))
+            for gap in (1,) if exact else (1, 2):
+                for i, (first, second) in enumerate(zip(words, words[gap:])):
+                    rows.append(F.struct(*[F.lit(value).cast(kind).alias(name) for name, kind, value in (
+                        ("template", "string", text), ("label", "string", label), ("exact", "boolean", exact), ("size", "int", len(words)),
+                        ("needed", "long", needed), ("t", "int", i), ("both", "long", signed(1 << i | 1 << i + gap)),
+                        ("t_first", "string", first), ("t_second", "string", second))]))
     return spark.range(1).select(F.inline(F.array(*rows))).withColumn("pair", F.xxhash64("t_first", "t_second"))
 
 
@@ -60,31 +67,34 @@ def scan_licenses(docs: DataFrame, phrases: dict = PHRASES, notices: dict = NOTI
 
     ``n_base`` counts the places of ``phrases``; ``first_word`` and
     ``last_word`` are their smallest and largest start.  ``labels`` adds the
-    notices of which at least ``cover`` of the word pairs lie on diagonals no
-    more than ``slack`` apart.  ``score`` is the largest covered share of any
+    notices of which at least ``cover`` of the words, and all marked ones, lie
+    on diagonals no more than ``slack`` apart.  ``score`` is the largest covered share of any
     template, 1 for a phrase.  A NULL or empty text has no words, no labels
     and score 0; repeated rows each get their row; other columns are ignored.
     """
     words = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", plain_words(F.col("text")).alias("words"))
-    pairs = words.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode_outer(
-        F.arrays_zip(F.col("words").alias("first"), F.expr("slice(words, 2, size(words))").alias("second")))) \
-        .select("row", "doc_id", "n_words", "pos", F.col("col")["first"].alias("first"), F.col("col")["second"].alias("second"))
+    places = words.select("row", "doc_id", F.size("words").alias("n_words"), F.posexplode_outer(F.arrays_zip(
+        F.col("words").alias("first"), F.expr("slice(words, 2, size(words))").alias("next"), F.expr("slice(words, 3, size(words))").alias("after"))))
+    pairs = places.select("row", "doc_id", "n_words", "pos", F.col("col")["first"].alias("first"),
+                          F.posexplode(F.array(F.col("col")["next"], F.col("col")["after"])).alias("skipped", "second"))
     templates = _template_pairs(docs.sparkSession, phrases, notices)
     # The templates are the function's own arguments, a few hundred short rows.
     votes = pairs.join(F.broadcast(templates), (F.xxhash64("first", "second") == F.col("pair"))
-                       & (F.col("first") == F.col("t_first")) & (F.col("second") == F.col("t_second")), "left")
+                       & (F.col("first") == F.col("t_first")) & (F.col("second") == F.col("t_second"))
+                       & (~F.col("exact") | (F.col("skipped") == 0)), "left")
     # Most pairs match nothing; those of one document fold into one row before the shuffle.
     diagonals = votes.withColumn("start_word", F.when(F.col("template").isNotNull(), F.col("pos") - F.col("t"))) \
-        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "start_word") \
-        .agg(F.bit_or(F.expr("shiftleft(1L, t)")).alias("seen"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "size", "needed", "start_word") \
+        .agg(F.bit_or("both").alias("seen"))
     near = Window.partitionBy("row", "doc_id", "template").orderBy("start_word")
     merged = diagonals.withColumn("opens", F.coalesce(F.col("start_word") - F.lag("start_word").over(near) > slack, F.lit(True))
                                   | F.col("exact")) \
         .withColumn("span", F.sum(F.col("opens").cast("int")).over(near)) \
-        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "pairs", "span") \
-        .agg(F.min("start_word").alias("start_word"), (F.bit_count(F.bit_or("seen")) / F.col("pairs")).alias("share"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "exact", "size", "needed", "span") \
+        .agg(F.min("start_word").alias("start_word"), F.bit_or("seen").alias("seen")) \
+        .withColumn("share", F.bit_count("seen") / F.col("size"))
     phrase = F.col("exact") & (F.col("share") == 1)
-    notice = ~F.col("exact") & (F.col("share") >= cover)
+    notice = ~F.col("exact") & (F.col("share") >= cover) & (F.col("seen").bitwiseAND(F.col("needed")) == F.col("needed"))
     joined = lambda labels: F.concat_ws(",", F.array_sort(labels))
     return merged.groupBy("row", "doc_id").agg(
         F.max("n_words").cast("long").alias("n_words"),

@@ -31,6 +31,19 @@ def test_license_phrases(spark, rows):
     assert all(0 <= r.score <= 1 and set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) for r in got)
 
 
+def test_license_notices_with_one_inner_word_changed_or_missing(spark):
+    cases = [("under the terms of the GNU Lesser General Public License", "lgpl"),
+             ("This work is licensed under the Creative Commons Attribution", "cc-by"), ("licensed under the GNU General Public License", "gpl")]
+    for notice, label in license_scan.NOTICES.items():
+        words = notice.replace("*", "").split()
+        for i in range(1, len(words) - 1):
+            if not notice.split()[i].startswith("*"):
+                cases += [(" ".join(words[:i] + other + words[i + 1:]), label) for other in ([], ["other"])]
+    got = {r.doc_id: r.labels.split(",") for r in license_scan.scan_licenses(frame(spark, [(i, t) for i, (t, _) in enumerate(cases)])).collect()}
+    assert [t for i, (t, label) in enumerate(cases) if label not in got[i]] == []
+    assert got[2] == ["gpl"]
+
+
 def test_license_notice_with_changed_words(spark):
     text = ("see: Permission is hereby granted, free of any charge, to any person obtaining one copy of this software today")
     r = license_scan.scan_licenses(frame(spark, [(1, text), (2, "permission is granted to any person")]), cover=0.6).orderBy("doc_id").collect()
