@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from carlot.llm.tokenizer import WORDS, ByteLevelBpe, tokenizer_path
 from carlot.llm.word_blocks import _column, answer_words, apply_answers, bucket_count
 
+ENCODE_WORDS = 4096
+
 
 def encode(docs: DataFrame, bpe: ByteLevelBpe, decoded: bool = False) -> DataFrame:
     """``doc_id, ids, ids_sha256`` per document row, and on request
@@ -43,7 +45,11 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe, decoded: bool = False) -> DataFra
         tokenizer = Tokenizer.from_str(content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return pa.array([e.ids for e in tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)], pa.list_(pa.int32())), {}
+        encoded = []
+        for i in range(0, len(words), ENCODE_WORDS):  # the library's results are many times as large as the ids
+            found = tokenizer.encode_batch_fast(words.slice(i, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
+            encoded.append(pa.array([e.ids for e in found], pa.list_(pa.int32())))
+        return pa.concat_arrays(encoded) if encoded else pa.array([], pa.list_(pa.int32())), {}
 
     def join_ids(kept: pa.Table, lengths: np.ndarray, codes: np.ndarray, values: pa.Array) -> pa.Table:
         ids = values.take(pa.array(codes)) if len(codes) else pa.array([], pa.list_(pa.int32()))

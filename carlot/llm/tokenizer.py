@@ -82,12 +82,23 @@ def token_counter(name: str, content: bytes):
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
     text = content.decode("utf-8")
-    if is_byte_level(json.loads(text)):
-        encoding = ByteLevelBpe(text).fast()
-        return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
+    count = _library_counter(text)
+    if not is_byte_level(json.loads(text)):
+        return count
+    encoding = ByteLevelBpe(text).fast()
+
+    def count_one(t: str) -> int:
+        try:
+            return len(encoding.encode(t, allowed_special="all"))
+        except ValueError:  # a run of blanks too long for the faster library's pattern search
+            return count([t])[0]
+    return lambda texts: list(map(count_one, texts))
+
+
+def _library_counter(content: str):
     from tokenizers import Tokenizer
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(text)
+    tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return lambda texts: [len(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -23,12 +23,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carlot.llm.spans import slices
 from carlot.llm.texts import bind, positions, stored
 from carlot.llm.word_blocks import Block, _column, blocks
 
 LEXICON_VOTERS = 12
 VOTERS = LEXICON_VOTERS + 2  # at most 2 ** VOTERS different votes
 BEGINNINGS = (4, 5, 6)
+BLOCK_WORDS = 250_000
 SKETCHES = 4  # near copies share at least one of so many
 REPEATS = 0.3  # correlation, given the label, from which one voter counts as repeating another
 EDGES = string.punctuation + "«»“”„’…¡¿"
@@ -64,44 +66,46 @@ def _hits(block: Block, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_entries(batches):
-    """Texts per lexicon entry, by label."""
-    for block in blocks(batches, _split):
-        toxic = _column(block.rows, "toxic").to_numpy()
-        names, numbers = {}, []
-        for w in block.words.to_pylist():
-            numbers.append([names.setdefault(e, len(names)) for e in _entries(w)])
-        sizes, flat = np.fromiter(map(len, numbers), np.int64, len(numbers)), np.fromiter((e for x in numbers for e in x), np.int64)
-        rows = np.repeat(np.arange(len(block.lengths)), block.lengths)
-        row, code = np.divmod(np.unique(rows * max(len(numbers), 1) + block.codes), max(len(numbers), 1))
-        each = sizes[code]
-        at = np.arange(each.sum()) + np.repeat((np.cumsum(sizes) - sizes)[code] - (np.cumsum(each) - each), each)
-        seen = np.unique(np.repeat(row, each) * len(names) + flat[at])
-        row, entry = np.divmod(seen, max(len(names), 1))
-        bad = np.bincount(entry, toxic[row], len(names)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(list(names), pa.string()), pa.array(bad), pa.array(np.bincount(entry, minlength=len(names)) - bad)],
+    """Texts per lexicon entry, by label; entries that all ``twins`` of a text hold too don't count."""
+    for block in blocks(slices(batches, "text"), _split, BLOCK_WORDS):
+        toxic, twins = _column(block.rows, "toxic").to_numpy(), _column(block.rows, "twins").to_pylist()
+        words, counts = block.words.to_pylist(), {}
+        ends = np.cumsum(block.lengths).tolist()
+        for i, j, label, others in zip([0, *ends], ends, toxic, twins):
+            held = {e for c in set(block.codes[i:j].tolist()) for e in _entries(words[c])}
+            common = [{e for w in set(t.split()) for e in _entries(w)} for t in others]
+            for entry in held.difference(set.intersection(*common) if common else ()):
+                count = counts.setdefault(entry, [0, 0])
+                count[label] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array([c[label] for c in counts.values()], pa.int64()) for label in (1, 0))],
                                          names=["entry", "toxic", "clean"])
 
 
-def _one_of_near_copies(texts: DataFrame) -> DataFrame:
-    """``doc_id, toxic`` of one text of each group of near copies, which
+def _with_twins(texts: DataFrame) -> DataFrame:
+    """``toxic, text, twins`` of every text: where near copies with smaller ids
+    exist, the near copies with the smallest and the greatest id.  Near copies
     mostly share the smallest hashes of their runs of three words."""
     smallest = lambda hashes, k: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k)))))
     runs = lambda w: F.transform(positions(F.greatest(F.size(w) - 2, F.lit(1))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
-    kept = texts.select("doc_id", "toxic", bind(bind(F.split(F.coalesce("text", F.lit("")), " "), runs), lambda hashes: F.array(
-        *[F.xxhash64(smallest(hashes, 2 * k), smallest(hashes, 2 * k + 1)) for k in range(SKETCHES)])).alias("sketches"))
-    for k in range(SKETCHES):
-        kept = kept.groupBy(F.get("sketches", F.lit(k)).alias("sketch")).agg(F.max(F.struct("doc_id", "toxic", "sketches")).alias("t")).select("t.*")
-    return kept.select("doc_id", "toxic")
+    sketches = stored(texts.select("doc_id", F.explode(bind(bind(F.split(F.coalesce("text", F.lit("")), " "), runs), lambda hashes: F.array(
+        *[F.xxhash64(F.lit(k), smallest(hashes, 2 * k), smallest(hashes, 2 * k + 1)) for k in range(SKETCHES)]))).alias("sketch")), "sketches")
+    least = sketches.groupBy("sketch").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    twins = sketches.join(least, "sketch").where("first_id < doc_id").groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
+    found = texts.join(twins, "doc_id", "left")
+    for twin in ("first", "last"):
+        found = found.join(texts.select(F.col("doc_id").alias(f"{twin}_id"), F.coalesce("text", F.lit("")).alias(twin)), f"{twin}_id", "left")
+    return found.select("toxic", "text", F.array_compact(F.array("first", "last")).alias("twins"))
 
 
-def find_lexicon(docs: DataFrame, chosen: DataFrame, size: int = 50_000) -> list[str]:
+def find_lexicon(docs: DataFrame, chosen: DataFrame) -> list[str]:
     """Entries that mark toxic texts more surely than chance would bring forth
-    among all entries, with ten toxic texts or more to a clean one; at most
-    ``size``, the surest first.  ``chosen`` is small enough to broadcast."""
-    texts = docs.select("doc_id", "text")
-    kept = stored(_one_of_near_copies(texts.join(F.broadcast(chosen), "doc_id")), "labelled-texts")
-    n_toxic, n = kept.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    counted = stored(texts.join(F.broadcast(kept), "doc_id").mapInArrow(_count_entries, "entry string, toxic long, clean long")
+    among all entries, with ten toxic texts or more to a clean one.  Of near
+    copies, one counts in full and the others by what they say otherwise, so
+    neither a copied text nor a form letter speaks for itself many times.
+    ``chosen`` is small enough to broadcast and bounds the lexicon."""
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled-texts")
+    n_toxic, n = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
+    counted = stored(_with_twins(texts).mapInArrow(_count_entries, "entry string, toxic long, clean long")
                      .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "entry-counts")
     # Log-likelihood ratio of the entry's own toxic share against that of all texts.
     share, holders = (n_toxic + 1) / (n + 2), F.col("toxic") + F.col("clean")
@@ -109,7 +113,7 @@ def find_lexicon(docs: DataFrame, chosen: DataFrame, size: int = 50_000) -> list
     surety = gain(F.col("toxic"), share) + gain(F.col("clean"), 1 - share)
     found = counted.withColumn("surety", surety).where((F.col("toxic") > holders * share) & (F.col("toxic") >= 10 * F.col("clean"))
                                                        & (F.col("surety") > math.log(max(counted.count(), 1))))
-    names = [r.entry for r in found.orderBy(F.desc("surety"), "entry").limit(size).collect()]
+    names = [r.entry for r in found.orderBy(F.desc("surety"), "entry").collect()]
     # A beginning already matches every word and longer beginning that starts with it.
     known = set(names)
     return [e for e in names if not any(e.removesuffix("*")[:n] + "*" in known for n in BEGINNINGS if n < len(e.removesuffix("*")))]
@@ -121,7 +125,7 @@ def _vote(lexicon: dict[str, int]):
     voter = np.array([zlib.crc32(e[:BEGINNINGS[0]].encode()) % LEXICON_VOTERS for e in lexicon])
 
     def run(batches):
-        for block in blocks(batches, _split):
+        for block in blocks(slices(batches, "text"), _split, BLOCK_WORDS):
             rows, places, entries = _hits(block, lexicon)
             votes = np.zeros(len(block.lengths), np.int64)
             np.bitwise_or.at(votes, rows, 1 << voter[entries])
@@ -221,21 +225,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 1_000_0
     return ToxicityModel(lexicon, *_fit_linear([r.entries for r in sample] + [[]], labels_, weights, len(lexicon)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every row and ``toxicity``, from 0 to 1; a NULL
-    or empty text scores as one without any lexicon entry."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], score: str = "toxicity") -> DataFrame:
+    """The columns ``keep`` of every row and the column ``score``, from 0 to 1;
+    a NULL or empty text scores as one without any lexicon entry."""
     def run(batches):
-        for block in blocks(batches, _split):
+        for block in blocks(slices(batches, "text"), _split, BLOCK_WORDS):
             rows, _, entries = _hits(block, model.lexicon)
             pairs = np.unique(np.stack([rows, entries], axis=1), axis=0)
             sums = np.bincount(pairs[:, 0], model.weights[pairs[:, 1]], len(block.lengths)) if len(pairs) else np.zeros(len(block.lengths))
             scores = 1 / (1 + np.exp(-np.clip(sums + model.bias, -30, 30)))
-            for batch in block.rows.select(keep).append_column("toxicity", pa.array(scores)).combine_chunks().to_batches():
+            for batch in block.rows.select(keep).append_column(score, pa.array(scores)).combine_chunks().to_batches():
                 yield batch
 
     columns = [*dict.fromkeys([*keep, "text"])]
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.select(*columns).mapInArrow(run, f"{schema}, toxicity double")
+    return docs.select(*columns).mapInArrow(run, f"{schema}, `{score}` double")
 
 
 def run_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

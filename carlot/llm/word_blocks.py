@@ -61,7 +61,7 @@ class Block:
         return bucket[order], order.astype(np.int32)
 
 
-def blocks(batches, split):
+def blocks(batches, split, block_words: int = BLOCK_WORDS):
     """Blocks of a task's Arrow batches; ``split`` turns a table of rows into a list of words per row."""
     held, count = [], 0
     for batch in batches:
@@ -70,11 +70,11 @@ def blocks(batches, split):
         rows = pa.Table.from_batches([batch])
         words = split(rows)
         before = np.cumsum(words.value_lengths().fill_null(0).to_numpy())
-        cuts = [0, *(np.flatnonzero(np.diff(before // BLOCK_WORDS)) + 1).tolist(), len(words)]
+        cuts = [0, *(np.flatnonzero(np.diff(before // block_words)) + 1).tolist(), len(words)]
         for i, j in zip(cuts, cuts[1:]):
             held.append((rows.slice(i, j - i), words.slice(i, j - i)))
             count += int(before[j - 1] - (before[i - 1] if i else 0))
-            if count >= BLOCK_WORDS:
+            if count >= block_words:
                 yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
                 held, count = [], 0
     if held:
