@@ -28,6 +28,7 @@ from carlot.model import LISTING_TABLES, REQUIRED_COLUMNS, SATELLITES, SPLIT_TAB
 from carlot.operators.integrity import check_ranges
 from carlot.operators.staged import clean_all, conform_to_schema, stage_row_counts
 from carlot.operators.wide import keep_first
+from carlot.session import work_root
 from carlot.sources.database import ListingDatabase
 
 log = logging.getLogger(__name__)
@@ -187,27 +188,34 @@ def listings_without_pricing(core: DataFrame, pricing: DataFrame) -> DataFrame:
 
 
 def delete_listings_cascade(tables: dict[str, DataFrame], ids: DataFrame | None = None):
-    """Rows removed per table and listing, and the tables without them.
+    """Rows that deleting listings removes, per table and listing, and the ids
+    of the deleted listings.
 
     ``ids`` (a one-column listing_id frame) defaults to every core listing
     without a pricing row; ids not in core delete nothing.  Returns
-    ``(report, remaining)``; report columns: table_name, listing_id, rows.
+    ``(report, deleted)``; report columns: table_name, listing_id, rows.
     """
     if ids is None:
         ids = listings_without_pricing(tables["core"], tables["pricing"])
-    victims = ids.select("listing_id").join(tables["core"].select("listing_id"),
-                                            "listing_id", "left_semi").distinct()
-    parts, remaining = [], {}
-    for t in CASCADE_TABLES:
-        df = tables[t]
-        parts.append(df.join(victims, "listing_id", "left_semi")
-                     .groupBy("listing_id").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(t).alias("table_name"), "listing_id", "rows"))
-        remaining[t] = df.join(victims, "listing_id", "left_anti")
+    deleted = tables["core"].select("listing_id").join(ids.select("listing_id"), "listing_id", "left_semi")
+    parts = [tables[t].join(deleted, "listing_id", "left_semi")
+             .groupBy("listing_id").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(t).alias("table_name"), "listing_id", "rows") for t in CASCADE_TABLES]
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
-    return report, remaining
+    return report, deleted
+
+
+def publish_deletion(db: ListingDatabase, ids: DataFrame | None = None) -> DataFrame:
+    """Delete listings from all seven tables in one version and report what
+    went.  Only the ids are written, whatever the size of the tables."""
+    version, _ = db.current()
+    report, deleted = delete_listings_cascade(db.tables(CASCADE_TABLES), ids)
+    work_root(db.spark)
+    report = report.checkpoint()
+    db.publish(db.write_removal(deleted.distinct(), CASCADE_TABLES), expected_version=version)
+    return report
 
 
 def delete_features_restrict(feature: DataFrame, bridge: DataFrame, ids: DataFrame | None = None):

@@ -61,7 +61,7 @@ def _year_bound(as_of) -> Column:
     return F.lit((as_of or today_utc()).year)
 
 
-def _valid(table: str, column: str, v: Column, as_of) -> Column:
+def in_range(table: str, column: str, v: Column, as_of) -> Column:
     """Range rule of one cleaned value: the value, or NULL when out of range."""
     if table == "pricing" and column in ("price", "mileage"):
         return F.when(v >= 0, v)
@@ -101,7 +101,7 @@ def clean_staged(table: str, staged: DataFrame, as_of: dt.date | None = None,
     cols = {"listing_id": decimal_text_to_long("listing_id")}
     for c, kind in rules.items():
         src = F.col(c) if c in df.columns else F.lit(None).cast("string")
-        cols[c] = _valid(table, c, _rule(kind, src), as_of)
+        cols[c] = in_range(table, c, _rule(kind, src), as_of)
     typed = df.select(F.col(order), *[v.alias(k) for k, v in cols.items()])
     # Keep the first row per id in table order.  Ids are coerced first, so
     # two spellings of one id ('7' and '7.0') collapse here.

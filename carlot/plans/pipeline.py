@@ -251,13 +251,7 @@ def run_delete_listings_cascade(spark, root, ids: DataFrame | None = None, db_ro
     db = ListingDatabase(spark, db_root or fresh_path(spark, "listing-db"))
     if db.current()[0] == 0:
         db.register(root, DATABASE_TABLES)
-    version, _ = db.current()
-    tables = db.tables(loading.CASCADE_TABLES)
-    report, remaining = loading.delete_listings_cascade(tables, ids)
-    report = report.checkpoint()
-    segments = {t: [db.write_segment(t, df)] for t, df in remaining.items()}
-    db.publish(segments, expected_version=version)
-    return report
+    return loading.publish_deletion(db, ids)
 
 
 def run_delete_features_restrict(spark, root, ids: DataFrame | None = None, db_root: str | None = None):

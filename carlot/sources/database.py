@@ -9,9 +9,12 @@ latest manifest version, so they see either all of a change or none of it.
 * The manifest version is a partition folder ``_manifest/version=<n>`` with
   a single small file, written by one task; an unfinished write leaves only
   Spark's hidden ``_temporary`` folder, which readers never see.
-* Segments are never rewritten in place; an append adds a segment, a delete
-  writes the remaining rows as a new segment.  Old segments stay readable by
-  queries that started before the switch.
+* Segments are never rewritten in place; an append adds a segment.  Old
+  segments stay readable by queries that started before the switch.
+* Removing listings writes their ids only, as a *removal*: readers leave out
+  the rows that older segments hold of them.  An update is a removal and a
+  segment with the new rows in one version, so its cost follows the changed
+  rows and not the table.
 * One writer at a time is assumed; two writers racing for the same version
   do not both succeed, because a version folder is created only if absent
   and a publish checks the version it started from.
@@ -23,7 +26,7 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,15 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+REMOVED = "_removed_from_"  # manifest name of a table's removals
+
+
+def _written_in() -> Column:
+    """Version in which the segment or removal of a row was written; 0 for tables registered from elsewhere."""
+    path = F.col("_metadata.file_path")
+    return F.coalesce(F.regexp_extract(path, r".*/(?:segment|removed)-([0-9]+)-", 1).try_cast("long"), F.lit(0))
+
+
 class ListingDatabase:
     """Tables of a database folder, resolved through its manifest."""
 
@@ -94,7 +106,7 @@ class ListingDatabase:
         df = self.spark.createDataFrame(rows, "table_name string, path string")
         (df.coalesce(1).write.mode("errorifexists")
          .json(os.path.join(self.manifest_dir, f"version={new_version}")))
-        self._cached = (new_version, {k: sorted(v) for k, v in merged.items()})
+        self._cached = (new_version, {k: sorted(v) for k, v in merged.items() if v})
         return new_version
 
     # --- tables --------------------------------------------------------------
@@ -108,12 +120,18 @@ class ListingDatabase:
             raise KeyError(f"table {name!r} is not in the database at {self.root}")
         return tables[name]
 
-    def table(self, name: str) -> DataFrame:
-        return self.read_paths(name, self.paths(name))
-
-    def read_paths(self, name: str, paths: list[str]) -> DataFrame:
-        """Segments of a table, in its declared column types."""
+    def table(self, name: str, outside: str | None = None) -> DataFrame:
+        """A table in its declared column types, without removed listings;
+        ``outside`` leaves out the segments of that area."""
+        paths = [p for p in self.paths(name) if not outside or not p.startswith(os.path.join(self.root, outside, ""))]
         df = self.spark.read.parquet(*paths)
+        removals = self.current()[1].get(REMOVED + name)
+        if removals:
+            gone = (self.spark.read.schema("listing_id bigint").parquet(*removals)
+                    .groupBy(F.col("listing_id").alias("_gone_id")).agg(F.max(_written_in()).alias("_gone_in")))
+            df = df.withColumn("_written_in", _written_in())
+            df = df.join(gone, (df["listing_id"] == gone["_gone_id"]) & (df["_written_in"] < gone["_gone_in"]),
+                         "left_anti").drop("_written_in")
         decl = DECLARED_TYPES.get(name)
         if decl:
             df = df.select(*[F.col(c).cast(decl[c]).alias(c) if c in decl else F.col(c)
@@ -134,11 +152,22 @@ class ListingDatabase:
             cols = self.spark.read.parquet(*tables[name]).columns
             select = ", ".join(f"CAST(`{c}` AS {decl[c].simpleString()}) AS `{c}`" if c in decl else f"`{c}`"
                                for c in cols)
-            body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{p}`" for p in tables[name])
+            gone = {p: [r for r in tables.get(REMOVED + name, []) if _version_of(r) > _version_of(p)] for p in tables[name]}
+            removed = {p: f" LEFT ANTI JOIN ({' UNION ALL '.join(f'SELECT listing_id FROM parquet.`{r}`' for r in later)}) r USING (listing_id)"
+                       for p, later in gone.items() if later}
+            body = " UNION ALL ".join(f"SELECT {select} FROM parquet.`{p}`{removed.get(p, '')}" for p in tables[name])
             self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS {body}")
 
     def new_segment(self, name: str, area: str = "") -> str:
-        return os.path.join(self.root, area, name, f"segment-{uuid.uuid4().hex}")
+        return os.path.join(self.root, area, name, f"segment-{self.current()[0] + 1}-{uuid.uuid4().hex}")
+
+    def write_removal(self, ids: DataFrame, names) -> dict[str, list[str]]:
+        """Write listing ids whose rows the tables ``names`` are to lose;
+        returns the removals to publish.  Segments written for the same
+        version keep their rows."""
+        path = os.path.join(self.root, "_removed", f"removed-{self.current()[0] + 1}-{uuid.uuid4().hex}")
+        ids.select(F.col("listing_id").cast("long")).write.mode("errorifexists").parquet(path)
+        return {REMOVED + t: self.current()[1].get(REMOVED + t, []) + [path] for t in names}
 
     def write_segment(self, name: str, df: DataFrame, area: str = "") -> str:
         """Write rows of a table as a new (unpublished) segment; return its path.
@@ -154,6 +183,11 @@ class ListingDatabase:
         return path
 
 
+def _version_of(path: str) -> int:
+    name = os.path.basename(path).split("-")
+    return int(name[1]) if len(name) == 3 and name[0] in ("segment", "removed") else 0
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Make tables addressable by bare name in SQL (session temporary views)."""
     for name, df in tables.items():

@@ -8,13 +8,11 @@ process each micro-batch with ``foreachBatch``:
   with overwrite, so a batch replayed after a failure replaces its own
   output instead of adding to it (exactly-once output on top of the
   at-least-once batch replay);
-* the ingest stream loads each micro-batch into a listing database with
-  insert-ignore rules and a manifest switch, so a replayed batch adds
-  nothing.
+* the ingest stream adds the new listings of each micro-batch to a listing
+  database in one manifest version, so a replayed batch adds nothing.
 
 Progress is kept in the checkpoint folder; ``availableNow`` processes what
-has landed and stops, which is how a scheduled incremental run works.  No
-state store is needed: every rule is per row or per batch.
+has landed and stops, which is how a scheduled incremental run works.
 """
 
 from __future__ import annotations
@@ -51,11 +49,11 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
 
 
-def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: float | None = None):
+def run_query(query_builder, checkpoint: str, available_now: bool = True, timeout: float | None = None):
     q = query_builder.option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="10 seconds")
     handle = q.start()
@@ -73,12 +71,12 @@ def stream_clean_items(spark: SparkSession, source: str, schema, out: str, quara
     def batch(df: DataFrame, batch_id: int) -> None:
         typed = items.typed_with_reason(df).persist()
         try:
-            _write_batch(items.kept_items(typed), out, batch_id)
-            _write_batch(items.rejected_items(typed, df.columns), quarantine, batch_id)
+            write_batch(items.kept_items(typed), out, batch_id)
+            write_batch(items.rejected_items(typed, df.columns), quarantine, batch_id)
         finally:
             typed.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
+    return run_query(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def stream_crawl_detail_pages(spark: SparkSession, source: str, schema, out: str, quarantine: str,
@@ -91,24 +89,25 @@ def stream_crawl_detail_pages(spark: SparkSession, source: str, schema, out: str
         parsed = extract.parse_pages(df, parts=extract.ITEM_PARTS).persist()
         try:
             kept, rejected = detail_items(parsed)
-            _write_batch(kept, out, batch_id)
-            _write_batch(rejected, quarantine, batch_id)
+            write_batch(kept, out, batch_id)
+            write_batch(rejected, quarantine, batch_id)
         finally:
             parsed.unpersist()
 
-    return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
+    return run_query(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """All micro-batch outputs of a stream folder (without the batch column);
-    empty when the stream has not written yet."""
+    """All micro-batch outputs of a stream folder, with the number of the batch
+    if ``schema`` names a column ``batch``; empty when the stream has not
+    written yet."""
     try:
         df = spark.read.schema(schema).parquet(folder)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+    return df.drop("batch") if "batch" not in spark.createDataFrame([], schema).columns else df
 
 
 # ---------------------------------------------------------------------------
@@ -134,51 +133,48 @@ AREA = "ingest"
 
 
 def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
-                 quarantine: str, batch_id: int, as_of: dt.date | None = None) -> dict:
-    """Clean one micro-batch of raw items and fold its listings into the
-    stream's additions.
-
-    The stream keeps, next to the tables, its own state: for every listing it
-    added (to core or a satellite), the earliest scrape seen so far.  Each
-    batch merges its earliest scrape per listing into that state (a keep-first
-    on scrape time, then URL), so a late row arriving in a later batch still
-    wins, and re-derives the additions by insert-ignore against the tables as
-    they were before the stream.  The additions replace the stream's previous
-    segments, and tables plus state are published in one manifest switch;
-    replaying a batch merges the same rows again and changes nothing.
-
-    Returns the published table -> segment paths.
+                 quarantine: str, batch_id: int, as_of: dt.date | None = None) -> None:
+    """Clean one micro-batch of raw items and add its new listings.
+
+    Next to the tables the stream keeps, for every listing that the tables did
+    not hold before it, the earliest scrape seen so far -- also of listings
+    refused because their URL is taken.  A batch matters only where it brings
+    an earlier scrape: what the stream added of these listings before is
+    removed and derived anew, so the order and size of the batches do not show
+    in the result.  A batch writes such rows only, all in one version;
+    replaying it finds nothing earlier and changes nothing.
     """
     typed = items.typed_with_reason(raw_batch).persist()
     try:
-        _write_batch(items.rejected_items(typed, raw_batch.columns), quarantine, batch_id)
+        write_batch(items.rejected_items(typed, raw_batch.columns), quarantine, batch_id)
         work_root(spark)
         version, tables = db.current()
-        own = os.path.join(db.root, AREA)
-        base_paths = {t: [p for p in tables[t] if not p.startswith(own)] for t in LISTING_TABLES}
-        candidates = items_as_wide(items.kept_items(typed))
+        base = {t: db.table(t, outside=AREA) for t in LISTING_TABLES}
+        found = items_as_wide(items.kept_items(typed)).join(base["core"].select("listing_id"), "listing_id", "left_anti")
         if STATE in tables:
-            state = spark.read.parquet(*tables[STATE]).select(*candidates.columns)
-            candidates = wide.keep_first(state.unionByName(candidates), "listing_id", "_ord")
-        merged = candidates.checkpoint()
-        batch = {t: as_text(merged.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
+            seen = db.table(STATE).select("listing_id", F.col("_ord").alias("_seen")).join(found.select("listing_id"), "listing_id", "left_semi")
+            found = found.join(seen, "listing_id", "left").where(F.col("_seen").isNull() | (F.col("_ord") < F.col("_seen")))
+        else:
+            found = found.withColumn("_seen", F.lit(None).cast(found.schema["_ord"].dataType))
+        found = found.checkpoint()
+        if found.isEmpty():
+            return
+        batch = {t: as_text(found.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
         typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of, unique=True))
-        base = {t: db.read_paths(t, base_paths[t]) for t in LISTING_TABLES}
         added = loading.insert_ignore(base, typed_tables)
         # Satellite rows come in only with the core row they belong to.
-        new_ids = added["core"].select("listing_id")
-        added = {t: df if t == "core" else df.join(new_ids, "listing_id", "left_semi") for t, df in added.items()}
-        segments = {t: base_paths[t] + [db.write_segment(t, added[t], AREA)] for t in LISTING_TABLES}
-        added_ids = None
-        for t in LISTING_TABLES:
-            ids = spark.read.parquet(segments[t][-1]).select("listing_id")
-            added_ids = ids if added_ids is None else added_ids.unionByName(ids)
-        state_path = db.new_segment(STATE, AREA)
-        merged.join(added_ids.distinct(), "listing_id", "left_semi").write.parquet(state_path)
-        segments[STATE] = [state_path]
-        db.publish(segments, expected_version=version)
+        core = db.write_segment("core", added["core"], AREA)
+        new_ids = spark.read.parquet(core).select("listing_id")
+        segments = {"core": core} | {t: db.write_segment(t, df.join(new_ids, "listing_id", "left_semi"), AREA)
+                                     for t, df in added.items() if t != "core"}
+        segments[STATE] = db.new_segment(STATE, AREA)
+        found.select("listing_id", "_ord").write.parquet(segments[STATE])
+        changes = {t: tables.get(t, []) + [path] for t, path in segments.items()}
+        replaced = found.where(F.col("_seen").isNotNull()).select("listing_id")
+        if not replaced.isEmpty():
+            changes |= db.write_removal(replaced, segments)
+        db.publish(changes, expected_version=version)
         log.info("ingest batch %s published", batch_id)
-        return segments
     finally:
         typed.unpersist()
 
@@ -192,7 +188,7 @@ def ingest_incremental(spark: SparkSession, db: ListingDatabase, source: str, sc
     def batch(df: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, db, df, quarantine, batch_id, as_of)
 
-    return _run(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
+    return run_query(stream.writeStream.foreachBatch(batch), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------

@@ -113,3 +113,36 @@ def test_ingest_late_rows_in_later_batches(spark, sf01, scratch):
             .join(core.select(F.col("url").alias("u")), "u", "left_anti")
             .select("listing_id", F.col("u").alias("url")))
     assert_same_rows(rows_of_spark(got.select("listing_id", "url")), rows_of_spark(want))
+
+
+def _scrape(listing, variant, hours, price="$5,000"):
+    """A complete made-up item of one listing under one of its URLs."""
+    item = dict(url=f"https://www.cars.example/{variant}/item/{listing}", make="Kia", model="Rio", price=price, year="2015", mileage="50,000 km",
+                engine_size="1.6 L", engine_type="Gasoline", transmission="Manual", drive_type="Front", condition="Car is not damaged",
+                steering_wheel="Left", cleared_customs="Yes", color="Red", wheel_size="R15", interior_material="Textile", sunroof="No",
+                comfort="ABS", body_type="Sedan")
+    return (dt.datetime(2026, 9, 1) + dt.timedelta(hours=hours), *item.values())
+
+
+def test_ingest_does_not_depend_on_the_batches(spark, sf001, scratch):
+    """A listing first scraped under a URL that the tables hold is refused, in
+    whatever batches its scrapes come; a batch writes its own rows only."""
+    from carlot.model import RAW_ITEM_SCHEMA
+    from carlot.operators.loading import LISTING_TABLES
+    taken = "https://www.cars.example/en/item/7000001"
+    scrapes = [_scrape(7000001, "en", 0), _scrape(7000001, "ru", 5), _scrape(7000002, "am", 3), _scrape(7000002, "en", 1), _scrape(7000003, "en", 2)]
+    results = []
+    for name, batches in {"one": [scrapes], "forward": [[s] for s in scrapes], "backward": [[s] for s in scrapes[::-1]]}.items():
+        db = ListingDatabase(spark, os.path.join(scratch, name))
+        db.register(sf001, DATABASE_TABLES)
+        core = db.table("core")
+        held = core.select("listing_id", F.when(F.col("listing_id") == core.agg(F.min("listing_id")).scalar(), taken).otherwise(F.col("url")).alias("url")).checkpoint()
+        db.publish({"core": [db.write_segment("core", held)]})
+        for i, rows in enumerate(batches + batches[:1]):  # the first one is replayed at the end
+            S.ingest_batch(spark, db, spark.createDataFrame(rows, RAW_ITEM_SCHEMA), os.path.join(scratch, f"q-{name}"), i, AS_OF)
+        new = {t: rows_of_spark(db.table(t).where("listing_id between 7000001 and 7000003").orderBy("listing_id")) for t in LISTING_TABLES}
+        assert new["core"] == [(7000002, "https://www.cars.example/en/item/7000002"), (7000003, "https://www.cars.example/en/item/7000003")]
+        results.append(new)
+        written = [spark.read.parquet(p).count() for p in db.paths("core") if f"/{S.AREA}/" in p]
+        assert max(written) <= len(batches[0]) + 1
+    assert results[0] == results[1] == results[2]
