@@ -39,13 +39,16 @@ def encode(docs: DataFrame, bpe: ByteLevelBpe, decoded: bool = False) -> DataFra
     split = lambda table: _column(table, "words")
     decode_lists = _decoder(bpe) if decoded else None
 
+    read = []  # the library's tokenizer, read once a task
+
     def word_ids(words: pa.Array, _):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        encoded = []
+        if not read:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            from tokenizers import Tokenizer
+            read.append(Tokenizer.from_str(content))
+            read[0].no_truncation()
+            read[0].no_padding()
+        tokenizer, encoded = read[0], []
         for i in range(0, len(words), ENCODE_WORDS):  # the library's results are many times as large as the ids
             found = tokenizer.encode_batch_fast(words.slice(i, ENCODE_WORDS).to_pylist(), add_special_tokens=False)
             encoded.append(pa.array([e.ids for e in found], pa.list_(pa.int32())))

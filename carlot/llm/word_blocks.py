@@ -12,6 +12,8 @@ Both passes over the texts must cut the same blocks: read them from files.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import zlib
 
 import numpy as np
@@ -23,6 +25,14 @@ from pyspark.sql import functions as F
 BLOCK_WORDS = 1_000_000
 
 
+def give_back() -> None:
+    """Return freed memory to the system.  Python workers serve many tasks, and
+    what the allocators keep after each would add up."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(AttributeError, OSError):  # only glibc has it
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def pack(table: pa.Table) -> bytes:
     """An Arrow table as compressed bytes."""
     sink = pa.BufferOutputStream()
@@ -77,6 +87,7 @@ def blocks(batches, split, block_words: int = BLOCK_WORDS):
             if count >= block_words:
                 yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
                 held, count = [], 0
+                give_back()
     if held:
         yield Block(pa.concat_tables(r for r, _ in held), pa.concat_arrays([w for _, w in held]))
 
@@ -120,6 +131,8 @@ def answer_words(rows: DataFrame, split, answer, buckets: int, weight: str | Non
         ends = np.cumsum([0, *map(len, sent)]).tolist()
         answers = [pack(pa.table({"value": values.take(codes[i:j])})) for i, j in zip(ends, ends[1:])]
         first = lambda c: pa.array([sums[c]] + [None] * (len(sent) - 1))
+        del numbered, codes, values
+        give_back()
         return pa.table({"bucket": group.column("bucket"), "block": group.column("block"), "answers": pa.array(answers, pa.binary())} | {c: first(c) for c in columns})
 
     schema = "bucket int, block string, answers binary" + (f", {totals}" if totals else "")
@@ -151,6 +164,7 @@ def apply_answers(rows: DataFrame, split, answers: DataFrame, keep, finish, sche
             places[order] = np.arange(len(order))
             values = pa.concat_arrays(sent).take(pa.array(places)) if sent else pa.array([], pa.null())
             out.append(finish(unpack(row["kept"]), _column(unpack(row["lengths"]), "length").to_numpy(), _bytes_together(unpack(row["codes"]), "c"), values))
+        give_back()
         return pa.concat_tables(out) if out else None
 
     left = rows.mapInArrow(leave, "block string, kept binary, lengths binary, codes binary, order binary")
