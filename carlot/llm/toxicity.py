@@ -66,17 +66,18 @@ def _hits(block: Block, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_entries(batches):
-    """Texts per lexicon entry, by label; entries that all ``twins`` of a text hold too don't count."""
+    """Texts per lexicon entry, by label; words that all ``twins`` of a text hold too don't count."""
     for block in blocks(slices(batches, "text"), _split, BLOCK_WORDS):
         toxic, twins = _column(block.rows, "toxic").to_numpy(), _column(block.rows, "twins").to_pylist()
         words, counts = block.words.to_pylist(), {}
+        entries = {w: _entries(w) for w in words}
         ends = np.cumsum(block.lengths).tolist()
         for i, j, label, others in zip([0, *ends], ends, toxic, twins):
-            held = {e for c in set(block.codes[i:j].tolist()) for e in _entries(words[c])}
-            common = [{e for w in set(t.split()) for e in _entries(w)} for t in others]
-            for entry in held.difference(set.intersection(*common) if common else ()):
-                count = counts.setdefault(entry, [0, 0])
-                count[label] += 1
+            own = {words[c] for c in np.unique(block.codes[i:j]).tolist()}
+            if others:
+                own -= set.intersection(*(set(t.split()) for t in others))
+            for entry in {e for w in own for e in entries[w]}:
+                counts.setdefault(entry, [0, 0])[label] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array([c[label] for c in counts.values()], pa.int64()) for label in (1, 0))],
                                          names=["entry", "toxic", "clean"])
 
