@@ -66,36 +66,40 @@ def _hits(block: Block, lexicon: dict[str, int]) -> tuple[np.ndarray, np.ndarray
 
 
 def _count_entries(batches):
-    """Texts per lexicon entry, by label; words that all ``twins`` of a text hold too don't count."""
+    """Texts per lexicon entry, by label; words that a text has in ``common`` with its near copies don't count."""
     for block in blocks(slices(batches, "text"), _split, BLOCK_WORDS):
-        toxic, twins = _column(block.rows, "toxic").to_numpy(), _column(block.rows, "twins").to_pylist()
+        toxic, common = _column(block.rows, "toxic").to_numpy(), _column(block.rows, "common")
         words, counts = block.words.to_pylist(), {}
         entries = {w: _entries(w) for w in words}
         ends = np.cumsum(block.lengths).tolist()
-        for i, j, label, others in zip([0, *ends], ends, toxic, twins):
+        for i, j, label, shared in zip([0, *ends], ends, toxic, common):
             own = {words[c] for c in np.unique(block.codes[i:j]).tolist()}
-            if others:
-                own -= set.intersection(*(set(t.split()) for t in others))
+            own.difference_update(shared.as_py() or ())
             for entry in {e for w in own for e in entries[w]}:
                 counts.setdefault(entry, [0, 0])[label] += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *(pa.array([c[label] for c in counts.values()], pa.int64()) for label in (1, 0))],
                                          names=["entry", "toxic", "clean"])
 
 
-def _with_twins(texts: DataFrame) -> DataFrame:
-    """``toxic, text, twins`` of every text: where near copies with smaller ids
-    exist, the near copies with the smallest and the greatest id.  Near copies
-    mostly share the smallest hashes of their runs of three words."""
+def _with_common_words(texts: DataFrame) -> DataFrame:
+    """``toxic, text, common`` of every text: where near copies with smaller ids
+    exist, the words that the near copies with the smallest and the greatest id
+    both hold.  Near copies mostly share the smallest hashes of their runs of
+    three words.  The ids of near copies are broadcast, as the labels are."""
     smallest = lambda hashes, k: F.array_min(F.transform(hashes, lambda h: h.bitwiseXOR(F.xxhash64(F.lit(k)))))
     runs = lambda w: F.transform(positions(F.greatest(F.size(w) - 2, F.lit(1))), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2)))
     sketches = stored(texts.select("doc_id", F.explode(bind(bind(F.split(F.coalesce("text", F.lit("")), " "), runs), lambda hashes: F.array(
         *[F.xxhash64(F.lit(k), smallest(hashes, 2 * k), smallest(hashes, 2 * k + 1)) for k in range(SKETCHES)]))).alias("sketch")), "sketches")
     least = sketches.groupBy("sketch").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     twins = sketches.join(least, "sketch").where("first_id < doc_id").groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
-    found = texts.join(twins, "doc_id", "left")
+    twins = stored(twins, "near-copies")
+    pairs = twins.select("first_id", "last_id").distinct()
     for twin in ("first", "last"):
-        found = found.join(texts.select(F.col("doc_id").alias(f"{twin}_id"), F.coalesce("text", F.lit("")).alias(twin)), f"{twin}_id", "left")
-    return found.select("toxic", "text", F.array_compact(F.array("first", "last")).alias("twins"))
+        pairs = pairs.join(texts.select(F.col("doc_id").alias(f"{twin}_id"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias(twin)), f"{twin}_id")
+    pairs = pairs.select("first_id", "last_id", F.array_intersect("first", "last").alias("common"))
+    found = texts.join(F.broadcast(twins), "doc_id", "left")
+    alone = found.where("first_id IS NULL").select("toxic", "text", F.lit(None).cast("array<string>").alias("common"))
+    return alone.unionByName(found.where("first_id IS NOT NULL").join(pairs, ["first_id", "last_id"]).select("toxic", "text", "common"))
 
 
 def find_lexicon(docs: DataFrame, chosen: DataFrame) -> list[str]:
@@ -106,7 +110,7 @@ def find_lexicon(docs: DataFrame, chosen: DataFrame) -> list[str]:
     ``chosen`` is small enough to broadcast and bounds the lexicon."""
     texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled-texts")
     n_toxic, n = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    counted = stored(_with_twins(texts).mapInArrow(_count_entries, "entry string, toxic long, clean long")
+    counted = stored(_with_common_words(texts).mapInArrow(_count_entries, "entry string, toxic long, clean long")
                      .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "entry-counts")
     # Log-likelihood ratio of the entry's own toxic share against that of all texts.
     share, holders = (n_toxic + 1) / (n + 2), F.col("toxic") + F.col("clean")
