@@ -96,7 +96,7 @@ def _with_common_words(texts: DataFrame) -> DataFrame:
     pairs = twins.select("first_id", "last_id").distinct()
     for twin in ("first", "last"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(f"{twin}_id"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias(twin)), f"{twin}_id")
-    pairs = pairs.select("first_id", "last_id", F.array_intersect("first", "last").alias("common"))
+    pairs = pairs.groupBy("first_id", "last_id").agg(F.first(F.array_intersect("first", "last")).alias("common"))  # an id may repeat
     found = texts.join(F.broadcast(twins), "doc_id", "left")
     alone = found.where("first_id IS NULL").select("toxic", "text", F.lit(None).cast("array<string>").alias("common"))
     return alone.unionByName(found.where("first_id IS NOT NULL").join(pairs, ["first_id", "last_id"]).select("toxic", "text", "common"))
@@ -108,7 +108,7 @@ def find_lexicon(docs: DataFrame, chosen: DataFrame) -> list[str]:
     copies, one counts in full and the others by what they say otherwise, so
     neither a copied text nor a form letter speaks for itself many times.
     ``chosen`` is small enough to broadcast and bounds the lexicon."""
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "labelled-texts")
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     n_toxic, n = texts.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     counted = stored(_with_common_words(texts).mapInArrow(_count_entries, "entry string, toxic long, clean long")
                      .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "entry-counts")
