@@ -94,8 +94,9 @@ def _with_common_words(texts: DataFrame) -> DataFrame:
     twins = sketches.join(least, "sketch").where("first_id < doc_id").groupBy("doc_id").agg(F.min("first_id").alias("first_id"), F.max("last_id").alias("last_id"))
     twins = stored(twins, "near-copies")
     pairs = twins.select("first_id", "last_id").distinct()
+    compared = texts.join(F.broadcast(twins.select(F.explode(F.array("first_id", "last_id")).alias("doc_id")).distinct()), "doc_id", "left_semi")
     for twin in ("first", "last"):
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(f"{twin}_id"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias(twin)), f"{twin}_id")
+        pairs = pairs.join(compared.select(F.col("doc_id").alias(f"{twin}_id"), F.split(F.coalesce("text", F.lit("")), r"\s+").alias(twin)), f"{twin}_id")
     pairs = pairs.groupBy("first_id", "last_id").agg(F.first(F.array_intersect("first", "last")).alias("common"))  # an id may repeat
     found = texts.join(F.broadcast(twins), "doc_id", "left")
     alone = found.where("first_id IS NULL").select("toxic", "text", F.lit(None).cast("array<string>").alias("common"))
