@@ -116,7 +116,8 @@ def addition_violations(stored: dict[str, DataFrame], added: dict[str, DataFrame
 
 
 def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[str, DataFrame],
-                        as_of: dt.date | None = None, unique: bool = False) -> DataFrame:
+                        as_of: dt.date | None = None, unique: bool = False,
+                        replacing: dict[str, DataFrame] | None = None) -> DataFrame:
     """Load a staged batch (six text tables) into the database, all or nothing.
 
     Steps: require columns and tables; clean; conform to the declared types;
@@ -124,7 +125,9 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
     foreign-key-check them.  Any problem: outcome ``rolled_back``, nothing
     written.  Otherwise the additions are written as new segments and all
     six tables are switched in one manifest version (``loaded``).  ``unique``
-    says that every staged table has one row per listing already.
+    says that every staged table has one row per listing already.  The tables
+    ``replacing`` take the place of the stored ones of their names in the same
+    version, or not at all.
 
     Returns one row per table: table_name, offered, added, outcome.
     """
@@ -138,13 +141,13 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
     # (memory, spilling to disk) instead of re-deriving it for each of them.
     cleaned = {t: df.persist(StorageLevel.MEMORY_AND_DISK) for t, df in clean_all(staged, as_of, unique).items()}
     try:
-        return _load_cleaned(spark, db, staged, cleaned, stored, version, as_of)
+        return _load_cleaned(spark, db, staged, cleaned, stored, version, as_of, replacing or {})
     finally:
         for df in cleaned.values():
             df.unpersist()
 
 
-def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of):
+def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of, replacing):
     typed, overflow = conform_to_schema(cleaned)
     ranges = check_ranges(typed, as_of)
     added = insert_ignore(stored, typed)
@@ -161,7 +164,7 @@ def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of):
     ok = problems.isEmpty()
     added_counts = {t: 0 for t in LISTING_TABLES}
     if ok:
-        segments = {}
+        segments = {t: [db.write_segment(t, df)] for t, df in replacing.items()}
         for t in LISTING_TABLES:
             path = db.write_segment(t, added[t])
             segments[t] = db.paths(t) + [path]

@@ -82,15 +82,20 @@ def restore_tables(spark: SparkSession, folder: str, names=tuple(DATABASE_TABLES
     return tables
 
 
-def whole_listings(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per core row with the columns of all satellites and the sorted
-    names of its features; bridge rows of unknown features add no name."""
+def with_features(listings: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """``listings`` with the sorted names of their features; bridge rows of
+    unknown features add no name."""
     names = (tables["listing_feature"].join(tables["feature"], "feature_id")
              .groupBy("listing_id").agg(F.array_sort(F.collect_list("feature_name")).alias("features")))
+    return listings.join(names, "listing_id", "left").withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
+
+
+def whole_listings(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per core row with the columns of all satellites and its features."""
     df = tables["core"]
     for name in SATELLITES:
         df = df.join(tables[name], "listing_id", "left")
-    return df.join(names, "listing_id", "left").withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
+    return with_features(df, tables)
 
 
 def run_export_listing_database(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
