@@ -139,9 +139,13 @@ def crawl_reach(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED_INDEX
     all_edges = _ckpt(url_edges(detail).unionByName(next_edges).distinct())
 
     # Next jumps of 2^k steps, until none is left or paths are longer than
-    # the number of URLs with a Next edge (no shortest path is longer).
-    n_src = next_edges.select("src").distinct().count()
-    jumps = [next_edges]
+    # the number of URLs that have them (no shortest path is longer).  Only URLs
+    # with a single Next target take part, so a jump table never outgrows the
+    # first one; where Next forks, the ordinary step follows all targets.
+    single = _ckpt(next_edges.groupBy("src").agg(F.min("dst").alias("dst"), F.count(F.lit(1)).alias("_n"))
+                   .where(F.col("_n") == 1).select("src", "dst"))
+    n_src = single.count()
+    jumps = [single]
     while 2 ** len(jumps) <= n_src and not jumps[-1].isEmpty():
         jumps.append(_ckpt(_double(jumps[-1])))
 
@@ -157,7 +161,7 @@ def crawl_reach(parsed: DataFrame, pages: DataFrame, seed_path: str = SEED_INDEX
 
     depth = _ckpt(seed_pages(pages, seed_path).select("url").distinct()
                   .select("url", F.lit(0).cast("long").alias("depth")))
-    chain_sources = next_edges.select(F.col("src").alias("url")).distinct()
+    chain_sources = single.select(F.col("src").alias("url"))
     along_chains = True
     while True:
         # Along Next chains (all jump tables, shortest first), only when a

@@ -173,11 +173,12 @@ _TYPED = {"price", "comfort", "engine_size", "mileage", "condition", "wheel_size
           "steering_wheel", "cleared_customs"}
 
 
+def _kept_columns(leading) -> list:
+    return [F.col(c) for c in leading] + [F.col(f"_t_{f}").alias(f) if f in _TYPED else F.col(f) for f in TYPED_ITEM_COLUMNS]
+
+
 def kept_items(typed: DataFrame, leading=("scraped_at",)) -> DataFrame:
-    cols = [F.col(c) for c in leading]
-    for f in TYPED_ITEM_COLUMNS:
-        cols.append(F.col(f"_t_{f}").alias(f) if f in _TYPED else F.col(f))
-    return typed.where(F.col("reject_reason").isNull()).select(*cols)
+    return typed.where(F.col("reject_reason").isNull()).select(*_kept_columns(leading))
 
 
 def rejected_items(typed: DataFrame, raw_columns) -> DataFrame:
@@ -195,6 +196,22 @@ def clean_items(raw: DataFrame, leading=("scraped_at",)) -> tuple[DataFrame, Dat
     return kept_items(typed, leading), rejected_items(typed, raw.columns)
 
 
+def store_outcomes(raw: DataFrame, path: str, leading=("scraped_at",)) -> tuple[DataFrame, DataFrame]:
+    """What :func:`clean_items` returns, stored under the new folder ``path``
+    in one pass over the input and read back.
+
+    The folder has one part for kept and one for rejected items, so either is
+    read without the other.
+    """
+    typed = typed_with_reason(raw)
+    kept = F.col("reject_reason").isNull()
+    outcomes = typed.select(F.when(kept, F.struct(*_kept_columns(leading))).alias("item"),
+                            F.when(~kept, F.struct(*raw.columns, "reject_reason")).alias("rejected"), kept.alias("kept"))
+    outcomes.write.partitionBy("kept").parquet(path)
+    stored = raw.sparkSession.read.schema(outcomes.schema).parquet(path)
+    return stored.where("kept").select("item.*"), stored.where("NOT kept").select("rejected.*")
+
+
 def item_reject_counts(raw: DataFrame) -> DataFrame:
     """Items per outcome: 'kept' or the first failing rule (map-side combined)."""
     return (typed_with_reason(raw)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ from carlot.sources.database import ListingDatabase
 log = logging.getLogger(__name__)
 
 ORDER = "_ord"
+SMALL_BATCH = 500_000  # rows per table up to which a batch's hashed keys, 8 bytes each, go to every task
 
 
 class MissingColumnsError(ValueError):
@@ -65,6 +67,24 @@ def require_columns(tables: dict[str, DataFrame], required=REQUIRED_COLUMNS) ->
         raise MissingColumnsError("required columns missing: " + ", ".join(absent))
 
 
+def comparable_keys(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per table, the keys of the stored rows that a small batch can meet.
+
+    The batch's listing ids and urls, hashed, are broadcast and filter the
+    stored tables where they lie, so a load shuffles rows in proportion to the
+    batch.  Stored rows whose hash collides stay in; comparing the keys
+    themselves is up to the caller.  The batch must hold at most
+    ``SMALL_BATCH`` rows per table.  Rows found by id and by url come twice.
+    """
+    hashed = lambda df, key: df.select(F.xxhash64(key).alias("_hash"))
+    ids = reduce(DataFrame.unionByName, [hashed(df, "listing_id") for df in batch.values()]).distinct()
+    met = lambda df, key, hashes: df.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
+    out = {t: met(stored[t].select("listing_id"), "listing_id", ids) for t in stored if t != "core"}
+    core = stored["core"].select("listing_id", "url")
+    out["core"] = met(core, "listing_id", ids).unionByName(met(core, "url", hashed(batch["core"], "url").distinct()))
+    return out
+
+
 def insert_ignore(stored: dict[str, DataFrame], batch: dict[str, DataFrame],
                   order: str = ORDER) -> dict[str, DataFrame]:
     """Rows of each batch table to append.
@@ -150,17 +170,17 @@ def load_all_or_nothing(spark: SparkSession, db: ListingDatabase, staged: dict[s
 def _load_cleaned(spark, db, staged, cleaned, stored, version, as_of, replacing):
     typed, overflow = conform_to_schema(cleaned)
     ranges = check_ranges(typed, as_of)
+    counts = {r["table_name"] + "/" + r["stage"]: r["rows"]
+              for r in stage_row_counts(staged, cleaned).collect()}
+    for t in LISTING_TABLES:
+        log.info("load %s: read %s, cleaned %s", t, counts.get(f"{t}/read"), counts.get(f"{t}/cleaned"))
+    if max(counts.get(f"{t}/cleaned", 0) for t in LISTING_TABLES) <= SMALL_BATCH:
+        stored = comparable_keys(stored, typed)
     added = insert_ignore(stored, typed)
     problems = (overflow.select("table_name", F.col("column_name").alias("problem"), "listing_id")
                 .unionByName(ranges.select("table_name", F.col("rule_name").alias("problem"),
                                            "listing_id"))
                 .unionByName(addition_violations(stored, added)))
-
-    counts = {r["table_name"] + "/" + r["stage"]: r["rows"]
-              for r in stage_row_counts(staged, cleaned).collect()}
-    for t in LISTING_TABLES:
-        log.info("load %s: read %s, cleaned %s", t, counts.get(f"{t}/read"), counts.get(f"{t}/cleaned"))
-
     ok = problems.isEmpty()
     added_counts = {t: 0 for t in LISTING_TABLES}
     if ok:

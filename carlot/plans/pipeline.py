@@ -59,11 +59,10 @@ def run_convert_item_fields(spark, root):
     return items.convert_item_fields(_raw(spark, root))
 
 
-def run_clean_items(spark, root, quarantine: str | None = None):
-    """Typed items; rejected raw items with their reason go to ``quarantine``."""
-    kept, rejected = items.clean_items(_raw(spark, root))
-    quarantine = quarantine or fresh_path(spark, "item-quarantine")
-    rejected.write.mode("append").parquet(quarantine)
+def run_clean_items(spark, root, target: str | None = None):
+    """Typed items, stored under the new folder ``target`` together with the
+    rejected raw items and their reasons (see :func:`items.store_outcomes`)."""
+    kept, _ = items.store_outcomes(_raw(spark, root), target or fresh_path(spark, "items"))
     return kept
 
 
@@ -219,9 +218,13 @@ def run_check_ranges(spark, root, as_of: dt.date | None = None):
 
 
 def run_insert_ignore(spark, root, as_of: dt.date | None = None):
+    """Rows that loading the wide file's batch would add to the stored tables."""
     stored = read_tables(spark, root, LISTING_TABLES)
-    added = loading.insert_ignore(stored, _cleaned(spark, root, as_of))
-    return loading.added_summary(added)
+    batch = staged.staged_batch(_wide(spark, root), materialize=True)
+    cleaned = staged.clean_all(batch, as_of, unique=True)
+    if batch["core"].count() <= loading.SMALL_BATCH:  # the six tables are columns of the same rows
+        stored = loading.comparable_keys(stored, cleaned)
+    return loading.added_summary(loading.insert_ignore(stored, cleaned))
 
 
 def run_load_all_or_nothing(spark, root, as_of: dt.date | None = None, db_root: str | None = None):

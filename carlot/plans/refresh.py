@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,19 @@ def store_reports(reports: dict[str, DataFrame], store: ListingDatabase, refresh
 def run_refresh_reports(spark: SparkSession, root: str, store: str | None = None,
                         refreshed_at: dt.datetime = dt.datetime(2027, 1, 10, 14, 30, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Refresh all twelve reports over a table folder.  The stamp is fixed
-    unless given, so that repeated runs store the same rows."""
+    unless given, so that repeated runs store the same rows.
+
+    Six reports start from the priced vehicles.  That join is kept while the
+    reports are stored; Spark recognises it in their plans and joins once.
+    """
+    priced_vehicles = market.priced_vehicles(spark, root).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _refresh(spark, root, store, refreshed_at)
+    finally:
+        priced_vehicles.unpersist()
+
+
+def _refresh(spark, root, store, refreshed_at):
     stored_fact = pipeline.run_build_listing_fact(spark, root)
     reports = {name: run(spark, root) for name, run in REPORTS.items()} | {
         "fact_make_prices": fact.fact_make_prices(stored_fact),

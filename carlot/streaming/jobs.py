@@ -157,10 +157,13 @@ def ingest_batch(spark: SparkSession, db: ListingDatabase, raw_batch: DataFrame,
         else:
             found = found.withColumn("_seen", F.lit(None).cast(found.schema["_ord"].dataType))
         found = found.checkpoint()
-        if found.isEmpty():
+        rows = found.count()
+        if not rows:
             return
         batch = {t: as_text(found.select(*cols, "_ord")) for t, cols in SPLIT_TABLES.items()}
         typed_tables, _ = staged.conform_to_schema(staged.clean_all(batch, as_of, unique=True))
+        if rows <= loading.SMALL_BATCH:
+            base = loading.comparable_keys(base, typed_tables)
         added = loading.insert_ignore(base, typed_tables)
         # Satellite rows come in only with the core row they belong to.
         core = db.write_segment("core", added["core"], AREA)

@@ -92,3 +92,11 @@ def test_kept_plus_rejected_is_input(spark, sf01):
     raw = spark.read.parquet(f"{sf01}/raw_items.parquet")
     kept, rejected = I.clean_items(raw)
     assert kept.count() + rejected.count() == raw.count()
+
+
+def test_stored_outcomes_equal_the_cleaned_items(spark, sf01, scratch):
+    raw = spark.read.parquet(f"{sf01}/raw_items.parquet")
+    for name, rows in (("all", raw), ("none", raw.limit(0))):
+        for got, want in zip(I.store_outcomes(rows, f"{scratch}/{name}"), I.clean_items(rows)):
+            assert got.columns == want.columns
+            assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -155,3 +155,15 @@ def test_publish_refuses_a_stale_version(spark, sf01, scratch):
     other.publish({"feature": other.paths("feature")})
     with pytest.raises(RuntimeError, match="changed during the job"):
         db.publish({"feature": db.paths("feature")}, expected_version=version)
+
+
+def test_a_small_batch_meets_only_stored_rows_with_its_keys(spark, sf01):
+    stored = {t: spark.read.parquet(f"{sf01}/{t}.parquet") for t in LISTING_TABLES}
+    taken = stored["core"].orderBy("listing_id").limit(2).collect()
+    rows = [dict(GOOD[0], listing_id=str(taken[0].listing_id)), dict(GOOD[0], url=taken[1].url), GOOD[1], dict(GOOD[1], listing_id="90000003")]
+    typed, _ = S.conform_to_schema(S.clean_all(_text_batch(spark, rows), AS_OF))
+    met = L.comparable_keys(stored, typed)
+    assert {r.listing_id for r in met["core"].collect()} == {r.listing_id for r in taken}
+    assert met["pricing"].count() <= 1
+    for whole, small in zip(L.insert_ignore(stored, typed).values(), L.insert_ignore(met, typed).values()):
+        assert sorted(map(str, whole.collect())) == sorted(map(str, small.collect()))

@@ -27,3 +27,14 @@ def test_reports_are_stored_whole_and_replaced(spark, sf01, scratch):
 def test_empty_report_has_no_rows(spark, scratch):
     empty = spark.createDataFrame([], "make string")
     assert refresh.store_reports({"none": empty}, ListingDatabase(spark, scratch)).first().rows == 0
+
+
+def test_reports_by_make_share_one_join(spark, sf01):
+    joined = market.priced_vehicles(spark, sf01).persist()
+    try:
+        for run in (market.run_top_makes, market.run_mileage_metrics, market.run_top_listings_per_make, market.run_price_trend,
+                    market.run_premium_makes, market.run_avg_price_make_year):
+            plan = run(spark, sf01)._jdf.queryExecution().withCachedData().toString()
+            assert "InMemoryRelation" in plan and "Join" not in plan.split("InMemoryRelation")[0]
+    finally:
+        joined.unpersist()
