@@ -44,6 +44,22 @@ def test_license_notices_with_one_inner_word_changed_or_missing(spark):
     assert got[2] == ["gpl"]
 
 
+def test_whole_license_texts_with_changed_words(spark):
+    cases = []
+    for label, text in license_scan.TEXTS.items():
+        words = text.split()
+        for i in range(30, len(words), 40):
+            words[i:i + 1] = ["other", "words"] if i % 80 == 30 else []
+        # Without the opening, so that no short notice tells.
+        cases += [("before " * 50 + " ".join(words[25:]) + " after" * 50, label), (" ".join(words[25:25 + len(words) // 4]), None)]
+    # Made up: the words of a licence in another order, many times.
+    cases.append((" ".join(sorted(license_scan.TEXTS["mit"].split())) * 20, None))
+    got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, [(i, t) for i, (t, _) in enumerate(cases)]), phrases={"no such": "none"},
+                                                           notices={"no such notice": "none"}).collect()}
+    assert [got[i].labels for i in range(len(cases))] == [label or "" for _, label in cases]
+    assert all(0 <= r.score <= 1 for r in got.values())
+
+
 def test_license_notice_with_changed_words(spark):
     text = ("see: Permission is hereby granted, free of any charge, to any person obtaining one copy of this software today")
     r = license_scan.scan_licenses(frame(spark, [(1, text), (2, "permission is granted to any person")]), cover=0.6).orderBy("doc_id").collect()
