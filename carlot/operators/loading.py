@@ -76,13 +76,14 @@ def comparable_keys(stored: dict[str, DataFrame], batch: dict[str, DataFrame]) -
     themselves is up to the caller.  The batch must hold at most
     ``SMALL_BATCH`` rows per table.  Rows found by id and by url come twice.
     """
-    hashed = lambda df, key: df.select(F.xxhash64(key).alias("_hash"))
-    ids = reduce(DataFrame.unionByName, [hashed(df, "listing_id") for df in batch.values()]).distinct()
-    met = lambda df, key, hashes: df.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")
-    out = {t: met(stored[t].select("listing_id"), "listing_id", ids) for t in stored if t != "core"}
+    offered = [df.select(F.xxhash64("listing_id").alias("_hash")) for df in batch.values()]
+    offered.append(batch["core"].select(F.xxhash64("url").alias("_hash")))
+    work_root(offered[0].sparkSession)
+    hashes = F.broadcast(reduce(DataFrame.unionByName, offered).distinct().checkpoint())
+    met = lambda df, key: df.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    out = {t: met(df.select("listing_id"), "listing_id") for t, df in stored.items() if t != "core"}
     core = stored["core"].select("listing_id", "url")
-    out["core"] = met(core, "listing_id", ids).unionByName(met(core, "url", hashed(batch["core"], "url").distinct()))
-    return out
+    return out | {"core": met(core, "listing_id").unionByName(met(core, "url"))}
 
 
 def insert_ignore(stored: dict[str, DataFrame], batch: dict[str, DataFrame],
