@@ -25,7 +25,7 @@ from carlot.model import DATABASE_TABLES, DECLARED_TYPES, SATELLITES
 from carlot.session import fresh_path
 from carlot.sources.csv_tables import MissingTableError
 from carlot.sources.database import ListingDatabase
-from carlot.sources.tables import read_tables
+from carlot.sources.tables import growing, read_tables
 
 # Outer white space belongs to the text; an empty text is written as "".
 DUMP_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": r"\N", "encoding": "UTF-8", "lineSep": "\n",
@@ -87,14 +87,14 @@ def with_features(listings: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     unknown features add no name."""
     names = (tables["listing_feature"].join(tables["feature"], "feature_id")
              .groupBy("listing_id").agg(F.array_sort(F.collect_list("feature_name")).alias("features")))
-    return listings.join(names, "listing_id", "left").withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
+    return listings.join(growing(names), "listing_id", "left").withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
 
 
 def whole_listings(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per core row with the columns of all satellites and its features."""
     df = tables["core"]
     for name in SATELLITES:
-        df = df.join(tables[name], "listing_id", "left")
+        df = df.join(growing(tables[name]), "listing_id", "left")
     return with_features(df, tables)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carlot.session import work_root
-from carlot.sources.tables import read_table
+from carlot.sources.tables import growing, read_table
 
 
 def positions_within(df: DataFrame, key: str, order: list[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def flag_price_outliers(vehicle: DataFrame, pricing: DataFrame, reach: float = 3
     """Listings whose log price lies more than ``reach`` interquartile ranges
     beyond their make's quartiles: ``listing_id, make, price, median_price,
     side`` ('high' or 'low').  Makes compare exactly; NULL is one of them."""
-    priced = (vehicle.select("listing_id", "make").join(pricing.where("price > 0").select("listing_id", "price"), "listing_id")
+    priced = (vehicle.select("listing_id", "make").join(growing(pricing.where("price > 0").select("listing_id", "price")), "listing_id")
               .withColumn("log_price", F.ln(F.col("price").cast("double"))))
     placed = positions_within(priced, "make", ["price", "listing_id"])
     ranges = (placed.groupBy(F.col("make").alias("of_make"))
