@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.functions.numbers import exact_mean_double
+from carlot.sources.tables import growing
 
 FACT_COLUMNS = ["listing_id", "year", "price", "mileage", "make"]
 
@@ -39,7 +40,7 @@ def build_listing_fact(pricing: DataFrame, vehicle: DataFrame) -> DataFrame:
     """One row per pricing row with a year (NULL prices kept), with make."""
     return (pricing.where(F.col("year").isNotNull())
             .select("listing_id", "year", "price", "mileage")
-            .join(vehicle.select("listing_id", "make"), "listing_id", "left")
+            .join(growing(vehicle.select("listing_id", "make")), "listing_id", "left")
             .select(*FACT_COLUMNS))
 
 

@@ -13,6 +13,7 @@ from carlot.operators import loading as L
 from carlot.plans import crawling as C
 from carlot.plans import market as M
 from carlot.plans import pipeline as P
+from carlot.sources.tables import read_table
 from tests.helpers import assert_same_rows, rows_of_spark
 
 
@@ -133,3 +134,9 @@ def test_clustered_files_hold_disjoint_ranges(spark, sf01, scratch):
     for (a_lo, a_hi), (b_lo, b_hi) in zip(ranges, ranges[1:]):
         assert a_hi <= b_lo
     assert df.count() == spark.read.parquet(f"{sf01}/pricing.parquet").count()
+
+
+def test_the_fact_join_is_never_broadcast(spark, sf01):
+    """Prices and vehicles grow together; neither passes through the driver."""
+    plan = FT.build_listing_fact(read_table(spark, sf01, "pricing"), read_table(spark, sf01, "vehicle"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
