@@ -125,3 +125,13 @@ def test_a_long_chain_of_links_is_one_car(spark):
     random.Random(1).shuffle(links)
     got = {r.listing_id: r.car_id for r in reposts.connected_listings(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_cars_with_a_common_value_stay_where_they_are(spark):
+    """Their effects are broadcast; only the cars with rare values are shuffled, and none is lost."""
+    cars = spark.range(5000).select("id", F.when(F.col("id") < 4000, "common").otherwise(F.concat(F.lit("rare"), "id")).alias("make")).checkpoint()
+    found = cars.groupBy("make").agg(F.count(F.lit(1)).alias("cars"), F.min("id").alias("effect"))
+    got = valuation.with_effects(cars, found.checkpoint(), "make", 5000)
+    assert {(r.id, r.effect) for r in got.collect()} == {(i, 0 if i < 4000 else i) for i in range(5000)} and got.count() == 5000
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
