@@ -6,7 +6,7 @@ DataFrame and a ``run_*`` job that applies it to a table folder:
 * ``bpe``            -- byte-pair encoding and decoding through a distinct-word table
 * ``license_scan``   -- licence notices by diagonal voting of word pairs
 * ``toxicity``       -- weakly supervised toxicity classifier
-* ``topk_search``    -- exact BM25 top-k over sharded block-max indexes
+* ``topk_search``    -- exact BM25 top-k, blocks of queries against blocks of documents
 * ``token_counts``   -- token counts through a digest cache
 * ``decontaminate``  -- benchmark passages found by winnowed fingerprints
 * ``line_dedup``     -- repeated lines removed with levelled runs of line hashes
