@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carlot.model import DATABASE_TABLES, DECLARED_TYPES, ITEM_FIELDS, LISTING_TABLES
-from carlot.operators import extract, features, loading, staged
+from carlot.operators import features, loading, staged
 from carlot.plans import crawling, market
 from carlot.plans.backup import with_features
-from carlot.session import fresh_path, work_root
+from carlot.session import fresh_path
 from carlot.sources.csv_tables import as_text
 from carlot.sources.database import ListingDatabase
 from carlot.sources.tables import read_table
@@ -41,8 +41,7 @@ def build_database(db: ListingDatabase, pages: DataFrame, quarantine: str, as_of
     load, and the database stays empty.
     """
     create_empty(db)
-    work_root(db.spark)
-    typed = crawling.typed_detail_items(extract.parse_pages(pages, parts=extract.ITEM_PARTS)).checkpoint()
+    typed = crawling.typed_once(pages)
     kept, rejected = crawling.split_detail_items(typed)
     rejected.write.mode("errorifexists").parquet(quarantine)
     log.info("pages: %d items kept, %d rejected", kept.count(), rejected.count())
